@@ -109,8 +109,10 @@ def ledger_incremental_refresh(spark, base_dir):
     """Refresh a fresh ledger store once per dated file, in date order."""
     inputs = _inputs(spark, base_dir)
     store = daily.RunStore(spark, new_store(spark, "ledger-refresh"))
+    payments, lines = daily.stage_typed_inputs(inputs, store)
+    as_of = lines.select(F.max("reference_date")).first()[0]
     for d in daily.run_dates(inputs):
-        daily.refresh_ledger(inputs, d, store)
+        daily.refresh_ledger(inputs, d, store, payments, lines, as_of)
     return daily.read_ledger(spark, store).select(
         "reference_date", "transaction_id", "processor_reference", "category", "internal_amount", "processor_amount", "is_open"
     )
