@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.plans import approx, audit, daily, exceptions, exports, ingest, marts, merchants, profiles, quality
-from paytally.plans import recorded, runs, synth
+from paytally.plans import publish, recorded, runs, synth
 from paytally.plans.context import Inputs
 from paytally.schemas import MERCHANT_LOG, SETTLEMENT_LINES, TXN_LOG
 from paytally.session import new_store
@@ -38,7 +38,8 @@ def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
 
 
 def internal_payments_ingest(spark, base_dir):
-    return ingest.internal_payments_ingest(_inputs(spark, base_dir))
+    """Typed current-state payments, written by creation date with their quarantine."""
+    return publish.publish_payments(_inputs(spark, base_dir), new_store(spark, "payments"))
 
 
 def internal_quarantine(spark, base_dir):
@@ -54,7 +55,8 @@ def replayed_inserts(spark, base_dir):
 
 
 def settlement_file_ingest(spark, base_dir):
-    return ingest.settlement_file_ingest(_inputs(spark, base_dir))
+    """Typed file lines, written by business date, rejected lines kept apart."""
+    return publish.publish_lines(_inputs(spark, base_dir), new_store(spark, "lines"))
 
 
 def settlement_quarantine(spark, base_dir):
@@ -66,7 +68,7 @@ def latest_day_extract(spark, base_dir):
 
 
 def merchant_dimension_build(spark, base_dir):
-    return merchants.merchant_dimension_build(_inputs(spark, base_dir))
+    return publish.publish_merchant_dimension(_inputs(spark, base_dir), new_store(spark, "merchants"))
 
 
 def merchant_history(spark, base_dir):
@@ -89,7 +91,8 @@ def recorded_results_current(spark, base_dir):
 
 
 def reconciliation_ledger(spark, base_dir):
-    return _inputs(spark, base_dir).ledger
+    """The all-dates ledger, written by business date."""
+    return publish.publish_ledger(_inputs(spark, base_dir), new_store(spark, "ledger"))
 
 
 def daily_reconciliation_run(spark, base_dir, reference_date: dt.date = DEFAULT_RUN_DATE):
@@ -139,7 +142,7 @@ def misfiled_processor_results(spark, base_dir):
 
 
 def reconciliation_fact_publish(spark, base_dir):
-    return recorded.reconciliation_fact(_inputs(spark, base_dir))
+    return publish.publish_fact(_inputs(spark, base_dir), new_store(spark, "fact"))
 
 
 def recorded_results_audit(spark, base_dir):
@@ -217,7 +220,7 @@ def emit_run_cdc(spark, base_dir):
 
 
 def ops_daily_health(spark, base_dir):
-    return marts.ops_daily_health(_inputs(spark, base_dir))
+    return publish.publish_daily_health(_inputs(spark, base_dir), new_store(spark, "ops-health"))
 
 
 def ops_discrepancy_trend(spark, base_dir):
@@ -249,7 +252,7 @@ def daily_open_items(spark, base_dir):
 
 
 def cfo_daily_volume(spark, base_dir):
-    return marts.cfo_daily_volume(_inputs(spark, base_dir))
+    return publish.publish_cfo_daily_volume(_inputs(spark, base_dir), new_store(spark, "cfo-daily"))
 
 
 def cfo_monthly_close(spark, base_dir):
@@ -331,7 +334,10 @@ def quality_gate(spark, base_dir):
 
 
 def compliance_audit_trail(spark, base_dir):
-    return audit.compliance_audit_trail(_inputs(spark, base_dir))
+    """Append the audit events to a trail and read it back with sequence numbers."""
+    path = new_store(spark, "audit-trail")
+    publish.append_audit_events(_inputs(spark, base_dir), path)
+    return publish.read_audit_trail(spark, path)
 
 
 def payment_status_history(spark, base_dir):

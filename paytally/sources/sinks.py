@@ -30,17 +30,17 @@ def replace_partitions(
     df: DataFrame,
     path: str,
     part_col: str,
-    values: Iterable[dt.date],
+    values: Iterable[dt.date] | None = None,
 ) -> set[dt.date]:
     """Make the stored partitions ``values`` of ``part_col`` hold exactly ``df``'s rows.
 
-    ``df`` must only hold rows whose partition value is in ``values``.  One
+    ``df`` must only hold rows whose partition value is in ``values``; with
+    ``values`` None, the partitions ``df`` has rows for are replaced.  One
     write with dynamic partition overwrite replaces every partition that has
     rows; an observation taken during that same write reports which values
     had rows, and each remaining value is overwritten with an empty partition
     so no stale rows survive.  Returns the values that had rows.
     """
-    values = set(values)
     obs = Observation(f"written_{part_col}")
     observed = df.observe(obs, F.collect_set(part_col).alias("parts"))
     (
@@ -51,6 +51,9 @@ def replace_partitions(
         .parquet(path)
     )
     present = set(obs.get["parts"] or [])
+    if values is None:
+        return present
+    values = set(values)
     unexpected = present - values
     if unexpected:
         raise ValueError(f"rows outside the partitions being replaced: {sorted(unexpected)[:5]}")
