@@ -173,6 +173,9 @@ def reconcile_run(payments: DataFrame, lines: DataFrame, reference_date: dt.date
         (F.col("created_at") >= F.lit(dt.datetime.combine(lo, dt.time())))
         & (F.col("created_at") < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())))
     )
+    if "created_date" in payments.columns:
+        # A stored table partitioned by creation date: prune to the window.
+        scoped = scoped.filter(F.col("created_date").between(F.lit(lo), F.lit(hi)))
     day = lines.filter(F.col("reference_date") == d)
     joined = processor_side(day).join(internal_side(scoped), F.col("p_tid") == F.col("i_tid"), "full_outer")
     return _result_columns(classify(joined), d).select(*RUN_RESULT_COLUMNS)

@@ -83,8 +83,17 @@ class Inputs:
 
     @cached_property
     def as_of_date(self):
-        """Latest business date among the valid lines, as a scalar column."""
-        return self.lines.select(F.max("reference_date")).scalar()
+        """Latest business date among the valid lines, as a scalar subquery.
+
+        Taken over the valid lines before copies collapse: the same value,
+        without the shuffle the collapse needs.
+        """
+        return self.lines_valid_raw.select(F.max("reference_date")).scalar()
+
+    @cached_property
+    def first_file_date(self):
+        """Earliest business date among the valid lines, as a scalar subquery."""
+        return self.lines_valid_raw.select(F.min("reference_date")).scalar()
 
     @cached_property
     def ledger_wide(self) -> DataFrame:
@@ -132,3 +141,35 @@ class Inputs:
 
         return merchant_history(self.merchant_log_typed)
 
+
+
+class PublishedInputs(Inputs):
+    """Inputs whose typed payments and lines come from published tables.
+
+    ``root`` holds ``payments/`` (partitioned by ``created_date``) and
+    ``settlement_lines/`` (partitioned by ``reference_date``) as written by
+    :mod:`paytally.plans.publish`.  Filters on business or creation dates
+    then prune partitions instead of re-deriving current state from the
+    change logs; the other sources still come from ``base_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, root: str):
+        super().__init__(spark, base_dir)
+        self.root = root.rstrip("/")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.spark.read.option("basePath", f"{self.root}/payments").parquet(f"{self.root}/payments")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        path = f"{self.root}/settlement_lines"
+        return self.spark.read.option("basePath", path).parquet(path)
+
+    @cached_property
+    def as_of_date(self):
+        return self.lines.select(F.max("reference_date")).scalar()
+
+    @cached_property
+    def first_file_date(self):
+        return self.lines.select(F.min("reference_date")).scalar()

@@ -143,8 +143,7 @@ def latest_day_extract(inputs: Inputs) -> DataFrame:
     is never read, so that day is not counted twice.
     """
     lines = inputs.lines
-    latest = lines.select(F.max("reference_date")).scalar()
-    return lines.filter(F.col("reference_date") == latest).select(
+    return lines.filter(F.col("reference_date") == inputs.as_of_date).select(
         "reference_date",
         "file_name",
         "transaction_id",

@@ -260,8 +260,7 @@ def daily_open_items(inputs: Inputs) -> DataFrame:
         .groupBy("currency", "d")
         .agg(F.sum("dn").alias("dn"), F.sum("da").alias("da"), F.sum("exp").alias("exp"))
     )
-    lo = inputs.lines.select(F.min("reference_date")).scalar()
-    hi = inputs.lines.select(F.max("reference_date")).scalar()
+    lo, hi = inputs.first_file_date, inputs.as_of_date
     # One calendar per currency, from its first event (or the first file
     # date) to the last file date: bounded by the number of days.
     grid = events.groupBy("currency").agg(F.min("d").alias("e_lo")).select(
