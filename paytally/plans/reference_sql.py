@@ -173,6 +173,179 @@ SELECT reference_date, count(*) AS rows,
 FROM ledger GROUP BY reference_date
 """
 
+
+# Current state of each run, with each date's final run.
+RUNS_CURRENT_SQL = """
+WITH typed AS (
+    SELECT id AS run_id, TRY_CAST(trim(reference_date) AS DATE) AS reference_date, file_name, status,
+           total_transactions,
+           CAST(try_strptime(started_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS started_at,
+           CAST(try_strptime(completed_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS completed_at,
+           Op, CAST(try_strptime(_timestamp, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM recon_runs
+), cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ts DESC,
+               CASE Op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END DESC, completed_at DESC NULLS LAST) AS rn
+        FROM typed
+    ) WHERE rn = 1 AND Op <> 'D'
+)
+SELECT run_id, reference_date, file_name, status, total_transactions, started_at, completed_at,
+       CAST(floor(date_diff('second', started_at, completed_at) / 60) AS BIGINT) AS duration_minutes,
+       row_number() OVER (PARTITION BY reference_date ORDER BY
+           CASE WHEN status = 'COMPLETED' THEN 1 ELSE 0 END DESC,
+           CASE WHEN status = 'COMPLETED' THEN completed_at END DESC NULLS LAST,
+           CASE WHEN status <> 'COMPLETED' THEN started_at END DESC NULLS LAST,
+           run_id DESC) = 1 AS is_final
+FROM cur
+"""
+
+# Standing recorded verdicts: results of each date's final run.
+RECORDED_CURRENT_SQL = f"""
+WITH runs AS ({RUNS_CURRENT_SQL})
+SELECT r.id AS result_id, r.run_id, runs.reference_date, r.transaction_id, r.merchant_id, r.category,
+       CASE WHEN isfinite(r.internal_amount) THEN TRY_CAST(CAST(r.internal_amount AS VARCHAR) AS DECIMAL(18,2)) END AS internal_amount,
+       CASE WHEN isfinite(r.processor_amount) THEN TRY_CAST(CAST(r.processor_amount AS VARCHAR) AS DECIMAL(18,2)) END AS processor_amount,
+       CASE WHEN isfinite(r.difference) THEN TRY_CAST(CAST(r.difference AS VARCHAR) AS DECIMAL(18,2)) END AS difference,
+       CAST(try_strptime(r.created_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS created_at
+FROM recon_results r JOIN runs ON r.run_id = runs.run_id AND runs.is_final
+"""
+
+# Category count and share, recorded and recomputed.
+CATEGORY_DISTRIBUTION_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}), rec AS ({RECORDED_CURRENT_SQL}),
+src AS (SELECT 'RECORDED' AS source, category FROM rec UNION ALL SELECT 'LEDGER', category FROM ledger),
+grid AS (SELECT * FROM (VALUES ('RECORDED'), ('LEDGER')) s(source),
+         (VALUES ('MATCHED'), ('MISMATCHED'), ('UNRECONCILED_PROCESSOR'), ('UNRECONCILED_INTERNAL')) c(category)),
+counts AS (SELECT source, category, count(*) AS n FROM src GROUP BY ALL),
+totals AS (SELECT source, count(*) AS t FROM src GROUP BY ALL)
+SELECT g.source, g.category, CAST(coalesce(n, 0) AS BIGINT) AS rows,
+       coalesce(round(coalesce(n, 0) / t, 6), 0.0) AS share
+FROM grid g LEFT JOIN counts USING (source, category) LEFT JOIN totals USING (source)
+"""
+
+# The k = 5 largest mismatches per date and currency.
+OPS_TOP_MISMATCHES_SQL = f"""
+WITH ledger AS ({LEDGER_SQL})
+SELECT reference_date, currency, CAST(rank AS INTEGER) AS rank, transaction_id, processor_reference, merchant_id,
+       difference, signed_difference
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY reference_date, currency
+                                 ORDER BY difference DESC, transaction_id, processor_reference) AS rank
+    FROM ledger WHERE category = 'MISMATCHED'
+) WHERE rank <= 5
+"""
+
+# Paired rows by exact difference per date and currency.
+ROUNDING_NOISE_SQL = f"""
+WITH ledger AS ({LEDGER_SQL})
+SELECT reference_date, currency,
+       count(*) FILTER (WHERE difference = 0) AS exact_pairs,
+       count(*) FILTER (WHERE difference = 0.01) AS one_cent_pairs,
+       count(*) FILTER (WHERE difference > 0.01) AS over_cent_pairs,
+       count(*) FILTER (WHERE difference = 0.01 AND signed_difference > 0) AS one_cent_up
+FROM ledger WHERE difference IS NOT NULL GROUP BY ALL
+"""
+
+# Creation-to-settlement hours of paired SETTLED rows, nearest-rank percentiles.
+SETTLEMENT_LAG_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}),
+p AS (
+    SELECT reference_date, date_diff('second', created_at, settled_at) / 3600.0 AS h
+    FROM ledger
+    WHERE internal_amount IS NOT NULL AND processor_amount IS NOT NULL AND processor_status = 'SETTLED'
+), r AS (
+    SELECT reference_date, h, row_number() OVER (PARTITION BY reference_date ORDER BY h) AS k,
+           count(*) OVER (PARTITION BY reference_date) AS n
+    FROM p
+)
+SELECT reference_date, CAST(max(n) AS BIGINT) AS pairs,
+       min(h) FILTER (WHERE k * 100 >= n * 50) AS p50_hours,
+       min(h) FILTER (WHERE k * 100 >= n * 90) AS p90_hours,
+       min(h) FILTER (WHERE k * 100 >= n * 99) AS p99_hours,
+       max(h) AS max_lag_hours
+FROM r GROUP BY reference_date
+"""
+
+# Company-side daily volume by status.
+INTERNAL_STATUS_MIX_SQL = f"""
+WITH {_BASE}
+SELECT CAST(created_at AS DATE) AS created_date, currency, status, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM payments GROUP BY ALL
+"""
+
+# Completed payments by method.
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH {_BASE}
+SELECT CAST(created_at AS DATE) AS created_date, currency, coalesce(payment_method, 'UNSPECIFIED') AS method,
+       count(*) AS payments, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM payments WHERE status = 'COMPLETED' GROUP BY ALL
+"""
+
+# Processor volume per merchant, day and currency.
+MERCHANT_DAILY_VOLUME_SQL = f"""
+WITH {_BASE}
+SELECT coalesce(merchant_id, 'UNKNOWN') AS merchant_id, reference_date, currency,
+       count(*) FILTER (WHERE status = 'SETTLED') AS settled_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'SETTLED'), 0) AS DECIMAL(28,2)) AS settled_amount,
+       count(*) FILTER (WHERE status = 'REVERSED') AS reversed_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'REVERSED'), 0) AS DECIMAL(28,2)) AS reversed_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'SETTLED'), 0)
+            - coalesce(sum(amount) FILTER (WHERE status = 'REVERSED'), 0) AS DECIMAL(28,2)) AS net_amount
+FROM lines GROUP BY ALL
+"""
+
+# Paired rows settled by the processor but FAILED or PENDING internally.
+FAILED_PAYMENTS_SETTLED_SQL = f"""
+WITH ledger AS ({LEDGER_SQL})
+SELECT reference_date, transaction_id, processor_reference, internal_status, category, processor_amount, currency
+FROM ledger
+WHERE internal_amount IS NOT NULL AND processor_amount IS NOT NULL
+  AND processor_status = 'SETTLED' AND internal_status IN ('FAILED', 'PENDING')
+"""
+
+# One row per payment on either side.
+PAYMENT_LIFECYCLE_SQL = f"""
+WITH ledger AS ({LEDGER_SQL})
+SELECT transaction_id, max(created_at) AS created_at, max(internal_status) AS internal_status,
+       max(internal_amount) AS internal_amount,
+       min(settled_at) FILTER (WHERE processor_status = 'SETTLED') AS first_settled_at,
+       min(settled_at) FILTER (WHERE processor_status = 'REVERSED') AS reversed_at,
+       count(*) FILTER (WHERE processor_status IS NOT NULL) AS lines,
+       array_to_string(list_sort(list_distinct(list(category))), ',') AS categories
+FROM ledger GROUP BY transaction_id
+"""
+
+# Valid lines whose settlement date differs from the file's date.
+MISDATED_LINES_SQL = f"""
+WITH {_BASE}
+SELECT reference_date, transaction_id, processor_reference, settled_at,
+       CAST(date_diff('day', reference_date, CAST(settled_at AS DATE)) AS INTEGER) AS days_off
+FROM lines WHERE CAST(settled_at AS DATE) <> reference_date
+"""
+
+# Raw lines sent more than once.
+DUPLICATE_LINES_SQL = r"""
+SELECT transaction_id, merchant_id, amount, currency, settled_at, processor_reference, status,
+       count(*) AS copies, count(DISTINCT file_name) AS files, min(file_name) AS first_file, max(file_name) AS last_file
+FROM settlement_lines
+WHERE regexp_full_match(file_name, 'settlement_\d{4}-\d{2}-\d{2}\.csv')
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Month-end close per currency.
+CFO_MONTHLY_CLOSE_SQL = f"""
+WITH d AS ({CFO_DAILY_VOLUME_SQL})
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, currency,
+       CAST(sum(transacted_amount) AS DECIMAL(28,2)) AS transacted_amount,
+       CAST(sum(settled_amount) AS DECIMAL(28,2)) AS settled_amount,
+       CAST(sum(reversed_amount) AS DECIMAL(28,2)) AS reversed_amount,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount,
+       CAST(sum(settled_amount) - sum(transacted_amount) AS DECIMAL(28,2)) AS gap
+FROM d GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -184,4 +357,18 @@ REFERENCE_SQL = {
     "orphan_reversals": ORPHAN_REVERSALS_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,
     "dataset_fingerprint": DATASET_FINGERPRINT_SQL,
+    "run_log_current": RUNS_CURRENT_SQL,
+    "recorded_results_current": RECORDED_CURRENT_SQL,
+    "category_distribution": CATEGORY_DISTRIBUTION_SQL,
+    "ops_top_mismatches": OPS_TOP_MISMATCHES_SQL,
+    "rounding_noise_profile": ROUNDING_NOISE_SQL,
+    "settlement_lag_profile": SETTLEMENT_LAG_SQL,
+    "internal_daily_status_mix": INTERNAL_STATUS_MIX_SQL,
+    "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
+    "merchant_daily_volume": MERCHANT_DAILY_VOLUME_SQL,
+    "failed_payments_settled": FAILED_PAYMENTS_SETTLED_SQL,
+    "payment_lifecycle": PAYMENT_LIFECYCLE_SQL,
+    "misdated_file_lines": MISDATED_LINES_SQL,
+    "duplicate_file_lines": DUPLICATE_LINES_SQL,
+    "cfo_monthly_close": CFO_MONTHLY_CLOSE_SQL,
 }
