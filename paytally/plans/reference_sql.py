@@ -346,6 +346,197 @@ SELECT CAST(date_trunc('month', day) AS DATE) AS month, currency,
 FROM d GROUP BY ALL
 """
 
+
+# Current merchant dimension.
+MERCHANTS_SQL = """
+WITH typed AS (
+    SELECT id, upper(trim(merchant_id)) AS merchant_id, legal_name, trade_name, document AS raw_document, primary_cnae,
+           CAST(try_strptime(created_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS created_at,
+           CAST(try_strptime(updated_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS updated_at,
+           Op, CAST(try_strptime(_timestamp, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM merchant_log
+), cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC,
+               CASE Op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END DESC, updated_at DESC, trade_name DESC) AS rn
+        FROM typed
+    ) WHERE rn = 1 AND Op <> 'D' AND merchant_id IS NOT NULL
+)
+SELECT merchant_id, id, legal_name, trade_name, regexp_replace(raw_document, '[^0-9]', '', 'g') AS document,
+       coalesce(length(regexp_replace(raw_document, '[^0-9]', '', 'g')) = 14, false) AS document_valid,
+       primary_cnae, created_at, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY id) AS k FROM cur) WHERE k = 1
+"""
+
+# Payments whose merchant code is not in the current register.
+UNKNOWN_MERCHANTS_SQL = f"""
+WITH {_BASE}, m AS ({MERCHANTS_SQL})
+SELECT upper(trim(p.merchant_id)) AS merchant_id, currency, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount, min(created_at) AS first_created, max(created_at) AS last_created
+FROM payments p
+WHERE p.merchant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM m WHERE m.merchant_id = upper(trim(p.merchant_id)))
+GROUP BY ALL
+"""
+
+# Open unreconciled items by side, currency and age.
+UNRECONCILED_AGING_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}), a AS (SELECT max(reference_date) AS d FROM ledger),
+u AS (
+    SELECT CASE WHEN category = 'UNRECONCILED_PROCESSOR' THEN 'PROCESSOR' ELSE 'INTERNAL' END AS side, currency,
+           date_diff('day', reference_date, (SELECT d FROM a)) AS age,
+           CASE WHEN category = 'UNRECONCILED_PROCESSOR' THEN processor_amount ELSE internal_amount END AS amount
+    FROM ledger
+    WHERE category IN ('UNRECONCILED_PROCESSOR', 'UNRECONCILED_INTERNAL') AND reference_date <= (SELECT d FROM a)
+)
+SELECT side, currency,
+       CASE WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7' WHEN age <= 15 THEN '8-15' ELSE '16+' END AS bucket,
+       count(*) AS items, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount
+FROM u GROUP BY ALL
+"""
+
+# Trailing seven-day discrepancy rate against the seven days before.
+DISCREPANCY_TREND_SQL = f"""
+WITH h AS ({OPS_DAILY_HEALTH_SQL}),
+t AS (
+    SELECT a.reference_date,
+           (SELECT sum(total - matched) FROM h b WHERE b.reference_date BETWEEN a.reference_date - 6 AND a.reference_date) AS bad7,
+           (SELECT sum(total) FROM h b WHERE b.reference_date BETWEEN a.reference_date - 6 AND a.reference_date) AS tot7,
+           (SELECT sum(total - matched) FROM h b WHERE b.reference_date BETWEEN a.reference_date - 13 AND a.reference_date - 7) AS badp,
+           (SELECT sum(total) FROM h b WHERE b.reference_date BETWEEN a.reference_date - 13 AND a.reference_date - 7) AS totp
+    FROM h a
+)
+SELECT reference_date, round(bad7 / tot7, 6) AS rate_7d, round(badp / totp, 6) AS prev_rate_7d,
+       round(round(bad7 / tot7, 6) - round(badp / totp, 6), 6) AS change,
+       round(round(bad7 / tot7, 6) - round(badp / totp, 6), 6) > 0 AS rising
+FROM t
+"""
+
+# Per merchant and month: ledger volume, discrepancies and rank.
+MERCHANT_SCORECARD_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}), m AS ({MERCHANTS_SQL}),
+g AS (
+    SELECT coalesce(merchant_id, 'UNKNOWN') AS merchant_id, CAST(date_trunc('month', reference_date) AS DATE) AS month,
+           count(*) AS rows, count(*) FILTER (WHERE category = 'MATCHED') AS matched,
+           count(*) FILTER (WHERE category = 'MISMATCHED') AS mismatched,
+           count(*) FILTER (WHERE category IN ('UNRECONCILED_PROCESSOR', 'UNRECONCILED_INTERNAL')) AS unreconciled
+    FROM ledger GROUP BY ALL
+)
+SELECT g.merchant_id, month, m.trade_name, rows, mismatched, unreconciled,
+       round((rows - matched) / rows, 6) AS discrepancy_rate,
+       CAST(dense_rank() OVER (PARTITION BY month ORDER BY round((rows - matched) / rows, 6) DESC, rows DESC) AS INTEGER) AS rank_in_month
+FROM g LEFT JOIN m ON g.merchant_id = m.merchant_id
+"""
+
+# Settled volume rolled up by currency, month, industry and merchant.
+CFO_ROLLUP_SQL = f"""
+WITH {_BASE}, m AS ({MERCHANTS_SQL}),
+r AS (
+    SELECT l.currency, CAST(date_trunc('month', l.reference_date) AS DATE) AS month,
+           coalesce(m.primary_cnae, 'UNKNOWN') AS cnae, coalesce(l.merchant_id, 'UNKNOWN') AS merchant_id, l.amount
+    FROM lines l LEFT JOIN m ON coalesce(l.merchant_id, 'UNKNOWN') = m.merchant_id
+    WHERE l.status = 'SETTLED'
+)
+SELECT currency, month, cnae, merchant_id,
+       CAST(grouping(month) + grouping(cnae) + grouping(merchant_id) AS INTEGER) AS level,
+       count(*) AS settled_count, CAST(sum(amount) AS DECIMAL(28,2)) AS settled_amount
+FROM r
+GROUP BY GROUPING SETS ((currency, month, cnae, merchant_id), (currency, month, cnae), (currency, month), (currency))
+"""
+
+# Per business date: final run, file lines and standing results.
+RUN_FILE_TOTALS_SQL = f"""
+WITH runs AS ({RUNS_CURRENT_SQL}), rec AS ({RECORDED_CURRENT_SQL}),
+f AS (
+    SELECT TRY_CAST(regexp_extract(file_name, '^settlement_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.csv$', 1) AS DATE) AS reference_date,
+           count(*) AS file_lines
+    FROM settlement_lines WHERE regexp_full_match(file_name, 'settlement_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.csv') GROUP BY 1
+), r AS (SELECT reference_date, count(*) AS results FROM rec GROUP BY 1),
+d AS (SELECT reference_date FROM f UNION SELECT reference_date FROM r)
+SELECT d.reference_date, runs.run_id, runs.file_name, CAST(coalesce(file_lines, 0) AS BIGINT) AS file_lines,
+       CAST(coalesce(results, 0) AS BIGINT) AS results
+FROM d LEFT JOIN f USING (reference_date) LEFT JOIN r USING (reference_date)
+LEFT JOIN runs ON runs.reference_date = d.reference_date AND runs.is_final
+"""
+
+# Paired rows whose sides disagree on merchant or currency.
+SIDE_CONFLICTS_SQL = f"""
+WITH {_BASE}
+SELECT l.reference_date, l.transaction_id, l.processor_reference, p.merchant_id AS internal_merchant_id,
+       l.merchant_id AS processor_merchant_id, p.currency AS internal_currency, l.currency AS processor_currency,
+       upper(trim(p.merchant_id)) IS DISTINCT FROM upper(trim(l.merchant_id)) AS merchant_conflict,
+       p.currency IS DISTINCT FROM l.currency AS currency_conflict
+FROM lines l JOIN payments p ON l.transaction_id = p.transaction_id
+ AND date_diff('day', CAST(p.created_at AS DATE), l.reference_date) BETWEEN 0 AND 7
+WHERE upper(trim(p.merchant_id)) IS DISTINCT FROM upper(trim(l.merchant_id)) OR p.currency IS DISTINCT FROM l.currency
+"""
+
+# Missing internal merchants recovered from file lines.
+NULL_MERCHANT_RECOVERY_SQL = f"""
+WITH {_BASE}
+SELECT p.transaction_id, coalesce(min(l.merchant_id), 'UNKNOWN') AS recovered_merchant_id,
+       CASE WHEN min(l.merchant_id) IS NOT NULL THEN 'PROCESSOR' ELSE 'NONE' END AS source
+FROM payments p LEFT JOIN lines l ON l.transaction_id = p.transaction_id AND l.merchant_id IS NOT NULL
+WHERE p.merchant_id IS NULL
+GROUP BY p.transaction_id
+"""
+
+# Payments whose insert was replayed under a new id.
+REPLAYED_INSERTS_SQL = r"""
+WITH raw AS (
+    SELECT id, transaction_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v1
+    UNION ALL
+    SELECT id, transaction_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v2
+), v AS (
+    SELECT id, lower(trim(transaction_id)) AS transaction_id,
+           CAST(try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM raw
+    WHERE Op = 'I'
+      AND regexp_full_match(coalesce(lower(trim(transaction_id)), ''), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+      AND isfinite(amount) AND amount >= 0
+      AND try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND upper(trim(currency)) IN ('BRL', 'USD', 'EUR') AND status IN ('COMPLETED', 'PENDING', 'FAILED')
+)
+SELECT transaction_id, min(id) AS kept_id,
+       list_sort(list_distinct(list(id)))[2:] AS replay_ids,
+       CAST(count(DISTINCT id) - 1 AS INTEGER) AS replay_count, min(ts) AS first_seen, max(ts) AS last_seen
+FROM v GROUP BY transaction_id HAVING count(DISTINCT id) >= 2
+"""
+
+# Events per operation per change log.
+CDC_OP_BALANCE_SQL = """
+WITH t AS (
+    SELECT 'txn_log' AS table_name, id, Op FROM txn_log_v1
+    UNION ALL SELECT 'txn_log', id, Op FROM txn_log_v2
+    UNION ALL SELECT 'recon_runs', id, Op FROM recon_runs
+    UNION ALL SELECT 'recon_results', id, Op FROM recon_results
+    UNION ALL SELECT 'merchant_log', id, Op FROM merchant_log
+)
+SELECT table_name, Op, count(*) AS rows, count(DISTINCT id) AS distinct_keys, CAST(NULL AS BOOLEAN) AS balanced
+FROM t GROUP BY ALL
+UNION ALL
+SELECT table_name, 'ALL', count(*), count(DISTINCT id),
+       count(*) FILTER (WHERE Op = 'I') = count(*) FILTER (WHERE Op = 'U') AND count(*) FILTER (WHERE Op = 'I') > 0
+FROM t GROUP BY table_name
+"""
+
+# Dirty values in the raw internal rows and file lines.
+DIRTY_PROFILE_SQL = r"""
+WITH l AS (SELECT * FROM settlement_lines WHERE regexp_full_match(file_name, 'settlement_\d{4}-\d{2}-\d{2}\.csv')),
+t AS (SELECT id, transaction_id, merchant_id, Op FROM txn_log_v1 UNION ALL SELECT id, transaction_id, merchant_id, Op FROM txn_log_v2)
+SELECT 'missing_z' AS measure, count(*) FILTER (WHERE NOT suffix(settled_at, 'Z')) AS value FROM l
+UNION ALL SELECT 'comma_decimal', count(*) FILTER (WHERE contains(amount, ',')) FROM l
+UNION ALL SELECT 'lowercase_merchant', count(*) FILTER (WHERE merchant_id <> upper(merchant_id)) FROM l
+UNION ALL SELECT 'padded_merchant', count(*) FILTER (WHERE merchant_id <> trim(merchant_id)) FROM l
+UNION ALL SELECT 'null_file_transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM l
+UNION ALL SELECT 'null_internal_merchant', count(*) FILTER (WHERE merchant_id IS NULL) FROM t
+UNION ALL SELECT 'replayed_keys', count(*) FROM (
+    SELECT transaction_id FROM t WHERE Op = 'I' GROUP BY transaction_id HAVING count(DISTINCT id) > 1)
+UNION ALL SELECT 'duplicate_lines', coalesce(sum(n - 1), 0) FROM (
+    SELECT count(*) AS n FROM l GROUP BY file_name, transaction_id, merchant_id, amount, currency, settled_at, processor_reference, status)
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -371,4 +562,16 @@ REFERENCE_SQL = {
     "misdated_file_lines": MISDATED_LINES_SQL,
     "duplicate_file_lines": DUPLICATE_LINES_SQL,
     "cfo_monthly_close": CFO_MONTHLY_CLOSE_SQL,
+    "merchant_dimension_build": MERCHANTS_SQL,
+    "unknown_merchant_payments": UNKNOWN_MERCHANTS_SQL,
+    "ops_unreconciled_aging": UNRECONCILED_AGING_SQL,
+    "ops_discrepancy_trend": DISCREPANCY_TREND_SQL,
+    "merchant_discrepancy_scorecard": MERCHANT_SCORECARD_SQL,
+    "cfo_volume_rollup": CFO_ROLLUP_SQL,
+    "run_file_totals": RUN_FILE_TOTALS_SQL,
+    "side_attribute_conflicts": SIDE_CONFLICTS_SQL,
+    "null_merchant_recovery": NULL_MERCHANT_RECOVERY_SQL,
+    "replayed_inserts": REPLAYED_INSERTS_SQL,
+    "cdc_op_balance": CDC_OP_BALANCE_SQL,
+    "dirty_data_profile": DIRTY_PROFILE_SQL,
 }
