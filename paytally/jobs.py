@@ -371,7 +371,7 @@ def synth_payments(spark, base_dir, per_merchant: int = 100):
     ).select((F.col("key") * F.lit(per_merchant) + F.col("k")).alias("key"))
     n = inputs.raw("merchant_log").select(F.countDistinct("merchant_id")).scalar()
     return synth.synth_payments(keys, merchants=1).withColumn(
-        "merchant_id", F.format_string("MERCH_%04d", (F.col("key") % n + 1).cast("int"))
+        "merchant_id", F.format_string(synth.MERCHANT_CODE_FORMAT, (F.col("key") % n + 1).cast("int"))
     )
 
 
@@ -490,3 +490,18 @@ def conform_processor_feed(spark, base_dir, feed: DataFrame | None = None, mappi
         processor="primary", columns={c: c for c in ["transaction_id", "merchant_id", "amount", "currency", "settled_at", "processor_reference", "status"]}
     )
     return exports.conform_processor_feed(raw, mapping)
+
+
+# -- further operations views ------------------------------------------------
+
+
+def reversal_rate_by_date(spark, base_dir):
+    return marts.reversal_rate_by_date(_inputs(spark, base_dir))
+
+
+def merchant_settlement_latency(spark, base_dir):
+    return marts.merchant_settlement_latency(_inputs(spark, base_dir))
+
+
+def currency_gap_trend(spark, base_dir):
+    return marts.currency_gap_trend(_inputs(spark, base_dir))

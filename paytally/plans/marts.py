@@ -467,3 +467,79 @@ def payment_lifecycle(inputs: Inputs) -> DataFrame:
         F.count_if(has_line).alias("lines"),
         F.array_join(F.array_sort(F.collect_set("category")), ",").alias("categories"),
     )
+
+
+# --------------------------------------------------------------------------
+# Further operations views
+# --------------------------------------------------------------------------
+
+
+def reversal_rate_by_date(inputs: Inputs) -> DataFrame:
+    """Per business date and currency: share of file lines that are reversals.
+
+    A burst of reversals, and above all of reversals for payments the company
+    never recorded, is the first sign of processor-side trouble.
+    """
+    keys = inputs.payments.select(F.col("transaction_id").alias("k"), F.lit(True).alias("known"))
+    lines = inputs.lines.join(keys, F.col("transaction_id") == F.col("k"), "left")
+    rev = F.col("status") == "REVERSED"
+    g = lines.groupBy("reference_date", "currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(rev).alias("reversals"),
+        F.count_if(rev & F.col("known").isNull()).alias("orphan_reversals"),
+    )
+    return g.select(
+        "reference_date",
+        "currency",
+        "lines",
+        "reversals",
+        "orphan_reversals",
+        safe_rate(F.col("reversals"), F.col("lines")).alias("reversal_rate"),
+        safe_rate(F.col("orphan_reversals"), F.col("lines")).alias("orphan_rate"),
+    )
+
+
+def merchant_settlement_latency(inputs: Inputs) -> DataFrame:
+    """Per merchant and month: nearest-rank p50 and p90 hours from creation to settlement.
+
+    Paired SETTLED ledger rows only.  Lags are counted per (merchant, month,
+    lag) first, so even a merchant holding a third of all rows reaches the
+    percentile window as one row per distinct lag value.
+    """
+    paired = inputs.ledger.filter(
+        F.col("internal_amount").isNotNull()
+        & F.col("processor_amount").isNotNull()
+        & (F.col("processor_status") == "SETTLED")
+    ).withColumn(
+        "grp",
+        F.struct(F.coalesce("merchant_id", F.lit("UNKNOWN")).alias("merchant_id"), month_of("reference_date").alias("month")),
+    )
+    micros = F.unix_micros("settled_at") - F.unix_micros("created_at")
+    p = nearest_rank_percentiles(paired, "grp", micros, micros / F.lit(3.6e9), {"p50": 50, "p90": 90})
+    return p.select(
+        F.col("grp.merchant_id").alias("merchant_id"),
+        F.col("grp.month").alias("month"),
+        F.col("n").cast("bigint").alias("pairs"),
+        F.col("p50").alias("p50_hours"),
+        F.col("p90").alias("p90_hours"),
+        F.col("max_value").alias("max_lag_hours"),
+    )
+
+
+def currency_gap_trend(inputs: Inputs, days: int = 7) -> DataFrame:
+    """Per currency and day: trailing ``days`` processor net volume against internal completed volume.
+
+    The window runs over the calendar per currency (rows are daily totals,
+    bounded by the number of days), so a missing day shifts nothing.
+    """
+    d = cfo_daily_volume(inputs).select("day", "currency", "transacted_amount", "net_amount")
+    w = Window.partitionBy("currency").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    t = d.select(
+        "day",
+        "currency",
+        F.sum("transacted_amount").over(w).cast(MONEY_SUM).alias("transacted_7d"),
+        F.sum("net_amount").over(w).cast(MONEY_SUM).alias("net_7d"),
+    )
+    return t.withColumn("gap_7d", (F.col("net_7d") - F.col("transacted_7d")).cast(MONEY_SUM)).withColumn(
+        "gap_ratio", safe_rate(F.col("gap_7d"), F.col("transacted_7d"))
+    )

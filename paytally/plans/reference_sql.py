@@ -537,6 +537,55 @@ UNION ALL SELECT 'duplicate_lines', coalesce(sum(n - 1), 0) FROM (
     SELECT count(*) AS n FROM l GROUP BY file_name, transaction_id, merchant_id, amount, currency, settled_at, processor_reference, status)
 """
 
+
+# Reversal shares per business date and currency.
+REVERSAL_RATE_SQL = f"""
+WITH {_BASE}
+SELECT reference_date, currency, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'REVERSED') AS reversals,
+       count(*) FILTER (WHERE status = 'REVERSED' AND NOT EXISTS (
+           SELECT 1 FROM payments p WHERE p.transaction_id = l.transaction_id)) AS orphan_reversals,
+       round(count(*) FILTER (WHERE status = 'REVERSED') / count(*), 6) AS reversal_rate,
+       round(count(*) FILTER (WHERE status = 'REVERSED' AND NOT EXISTS (
+           SELECT 1 FROM payments p WHERE p.transaction_id = l.transaction_id)) / count(*), 6) AS orphan_rate
+FROM lines l GROUP BY ALL
+"""
+
+# Nearest-rank settlement lag per merchant and month.
+MERCHANT_LATENCY_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}),
+p AS (
+    SELECT coalesce(merchant_id, 'UNKNOWN') AS merchant_id, CAST(date_trunc('month', reference_date) AS DATE) AS month,
+           date_diff('second', created_at, settled_at) / 3600.0 AS h
+    FROM ledger
+    WHERE internal_amount IS NOT NULL AND processor_amount IS NOT NULL AND processor_status = 'SETTLED'
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY merchant_id, month ORDER BY h) AS k,
+           count(*) OVER (PARTITION BY merchant_id, month) AS n
+    FROM p
+)
+SELECT merchant_id, month, CAST(max(n) AS BIGINT) AS pairs,
+       min(h) FILTER (WHERE k * 100 >= n * 50) AS p50_hours,
+       min(h) FILTER (WHERE k * 100 >= n * 90) AS p90_hours,
+       max(h) AS max_lag_hours
+FROM r GROUP BY ALL
+"""
+
+# Trailing seven-day processor net against internal completed volume.
+CURRENCY_GAP_SQL = f"""
+WITH d AS ({CFO_DAILY_VOLUME_SQL}),
+t AS (
+    SELECT day, currency,
+           CAST(sum(transacted_amount) OVER w AS DECIMAL(28,2)) AS transacted_7d,
+           CAST(sum(net_amount) OVER w AS DECIMAL(28,2)) AS net_7d
+    FROM d
+    WINDOW w AS (PARTITION BY currency ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+)
+SELECT day, currency, transacted_7d, net_7d, CAST(net_7d - transacted_7d AS DECIMAL(28,2)) AS gap_7d,
+       CASE WHEN transacted_7d <> 0 THEN round(CAST(net_7d - transacted_7d AS DOUBLE) / CAST(transacted_7d AS DOUBLE), 6) END AS gap_ratio
+FROM t
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -574,4 +623,7 @@ REFERENCE_SQL = {
     "replayed_inserts": REPLAYED_INSERTS_SQL,
     "cdc_op_balance": CDC_OP_BALANCE_SQL,
     "dirty_data_profile": DIRTY_PROFILE_SQL,
+    "reversal_rate_by_date": REVERSAL_RATE_SQL,
+    "merchant_settlement_latency": MERCHANT_LATENCY_SQL,
+    "currency_gap_trend": CURRENCY_GAP_SQL,
 }

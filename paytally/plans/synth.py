@@ -26,6 +26,12 @@ CURRENCY_WEIGHTS = [("BRL", 0.95), ("USD", 0.04), ("EUR", 0.01)]
 AMOUNT_MU, AMOUNT_SIGMA, AMOUNT_MIN, AMOUNT_MAX = 4.5, 1.2, 0.50, 500_000.00
 # Industry codes of the register.
 CNAE_CODES = ["4712100", "5611203", "4711302", "6201501", "4789099"]
+# Text formats of the generated rows: merchant code, legal and trade names,
+# processor reference, change-log time and settlement time.
+MERCHANT_CODE_FORMAT = "MERCH_%04d"
+LEGAL_NAME_FORMAT = "Empresa %04d LTDA"
+TRADE_NAME_FORMAT = "Loja %04d"
+PROCESSOR_REFERENCE_FORMAT = "PS-%s-%010d"
 ISO = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -62,14 +68,14 @@ def synth_merchants(keys: DataFrame, key: str = "key", seed: int = 42) -> DataFr
     k = F.col(key)
     created = F.timestamp_add("SECOND", (draw(seed, "m_created", k) * 365 * 86400).cast("int"), F.lit(dt.datetime(2024, 1, 1)))
     updated = F.timestamp_add("SECOND", (draw(seed, "m_updated", k) * 180 * 86400).cast("int"), created)
-    code = F.format_string("MERCH_%04d", k)
+    code = F.format_string(MERCHANT_CODE_FORMAT, k)
     doc = F.lpad(F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("doc"), k.cast("string"))), 1, 12), 16, 10), 14, "0")
     cnae = F.element_at(F.array(*[F.lit(c) for c in CNAE_CODES]), (draw(seed, "cnae", k) * len(CNAE_CODES)).cast("int") + 1)
     base = F.struct(
         k.cast("bigint").alias("id"),
         code.alias("merchant_id"),
-        F.format_string("Empresa %04d LTDA", k).alias("legal_name"),
-        F.format_string("Loja %04d", k).alias("trade_name"),
+        F.format_string(LEGAL_NAME_FORMAT, k).alias("legal_name"),
+        F.format_string(TRADE_NAME_FORMAT, k).alias("trade_name"),
         F.substring(doc, -14, 14).alias("document"),
         cnae.alias("primary_cnae"),
         F.date_format(created, ISO).alias("created_at"),
@@ -108,7 +114,7 @@ def synth_payments(
     return keys.select(
         k.cast("bigint").alias("key"),
         uuid_of(seed, "tid", k).alias("transaction_id"),
-        F.format_string("MERCH_%04d", (draw(seed, "merchant", k) * merchants).cast("int") + 1).alias("merchant_id"),
+        F.format_string(MERCHANT_CODE_FORMAT, (draw(seed, "merchant", k) * merchants).cast("int") + 1).alias("merchant_id"),
         pick(draw(seed, "category", k), CATEGORY_WEIGHTS).alias("category"),
         pick(draw(seed, "status", k), STATUS_WEIGHTS).alias("status"),
         pick(draw(seed, "currency", k), CURRENCY_WEIGHTS).alias("currency"),
@@ -195,7 +201,7 @@ def synth_settlements(payments: DataFrame, seed: int = 42) -> DataFrame:
         amount.cast("string").alias("amount"),
         "currency",
         F.date_format(settled, ISO_Z).alias("settled_at"),
-        F.format_string("PS-%s-%010d", F.year(settled).cast("string"), k).alias("processor_reference"),
+        F.format_string(PROCESSOR_REFERENCE_FORMAT, F.year(settled).cast("string"), k).alias("processor_reference"),
         F.when(draw(seed, "reversed", k) < 0.02, F.lit("REVERSED")).otherwise(F.lit("SETTLED")).alias("status"),
     )
 

@@ -1,6 +1,5 @@
 """Streams end equal to the batch jobs, whatever the arrival order, also after a restart."""
 
-import datetime as dt
 import uuid
 
 import pytest
