@@ -126,11 +126,18 @@ def reconcile_ledger(
 ) -> DataFrame:
     """The all-dates ledger: every line and every payment reaches a row.
 
-    One full outer join on ``transaction_id`` with the window as an extra
-    condition: each line gives one row (paired or UNRECONCILED_PROCESSOR) and
-    each payment no line pairs with gives one UNRECONCILED_INTERNAL row dated
-    by its creation date.  ``is_open`` marks those whose window is still open
-    at ``as_of`` (default: the latest ``reference_date`` among the lines).
+    Each line gives one row: a left join to the payment of equal
+    ``transaction_id`` inside the window (payments are unique per key, so
+    nothing multiplies) makes it paired or UNRECONCILED_PROCESSOR.  Each
+    payment no line pairs with gives one UNRECONCILED_INTERNAL row dated by
+    its creation date: an anti join against the set of file dates per key.
+
+    Both joins keep the key as an equality condition and are skew-safe: a
+    left join lets adaptive execution split a hot key's lines across tasks,
+    and the per-key date sets are combined map-side before they shuffle, so
+    a key with millions of copies arrives as at most one row per date.
+    ``is_open`` marks internal-only rows whose window is still open at
+    ``as_of`` (default: the latest ``reference_date`` among the lines).
     ``wide`` also keeps each side's own merchant and currency (``i_*``,
     ``p_*``) for conflict checks.
     """
@@ -138,11 +145,19 @@ def reconcile_ledger(
     p = processor_side(lines)
     if as_of is None:
         as_of = lines.select(F.max("reference_date")).scalar()
-    joined = p.join(
+    line_rows = p.join(
         i,
         (F.col("p_tid") == F.col("i_tid")) & in_window(F.col("p_reference_date"), F.col("created_date")),
-        "full_outer",
+        "left",
     )
+    dates = lines.groupBy(F.col("transaction_id").alias("d_tid")).agg(F.collect_set("reference_date").alias("d_dates"))
+    paired_somewhere = F.exists("d_dates", lambda d: in_window(d, F.col("created_date")))
+    internal_only = i.join(dates, (F.col("i_tid") == F.col("d_tid")) & paired_somewhere, "left_anti")
+    empty_line = [
+        F.lit(None).cast(f.dataType).alias(f.name) for f in p.schema.fields
+    ]
+    internal_rows = internal_only.select(*empty_line, *i.columns)
+    joined = line_rows.unionByName(internal_rows)
     out = _result_columns(classify(joined), F.coalesce("p_reference_date", "created_date"))
     is_open = F.when(
         F.col("category") == UNRECONCILED_INTERNAL,

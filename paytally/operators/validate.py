@@ -194,14 +194,7 @@ SETTLEMENT_COLUMNS = [
 def collapse_lines(valid: DataFrame) -> DataFrame:
     """Identical valid lines of one file become one row with ``line_count``.
 
-    Lines are hash-partitioned by payment key first: the collapse then needs
-    no shuffle of its own (the key is among its grouping columns), and the
-    join to the internal payments reuses that partitioning, so the lines
-    cross the network once.  Copies are rare, so little is lost by not
-    combining them before the shuffle.
+    The aggregation combines copies map-side before the shuffle, so even a
+    line delivered millions of times crosses the network once per task.
     """
-    return (
-        valid.repartition("transaction_id")
-        .groupBy(*SETTLEMENT_COLUMNS)
-        .agg(F.count(F.lit(1)).cast("int").alias("line_count"))
-    )
+    return valid.groupBy(*SETTLEMENT_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("line_count"))

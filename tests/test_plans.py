@@ -35,5 +35,7 @@ def test_ledger_plan_has_no_python_or_cartesian_product(inputs):
     plan = _plan(inputs.ledger)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    # Lines cross the network once, payments twice (row id, then payment key).
-    assert plan.count("Exchange hashpartitioning") == 3
+    # Only joins adaptive execution can split on a hot key: a left outer join
+    # for lines, an anti join for payments without lines.
+    assert "FullOuter" not in plan
+    assert "LeftOuter" in plan and "LeftAnti" in plan
