@@ -79,12 +79,15 @@ def cdc_dedup_replays(
     A replayed insert repeats the business key under a new, larger row key, so
     de-duplicating on the row key alone misses it.  ``replay_count`` is the
     number of other row keys seen for the business key.
+
+    One aggregation per business key does both: ``min_by`` keeps the row of
+    the lowest row key and ``count`` the ids, each combined map-side before
+    the shuffle, so a key with millions of replays never reaches one task
+    whole and the result stays partitioned by the business key.
     """
-    w = Window.partitionBy(business_key)
-    ordered = w.orderBy(F.col(row_key).asc())
-    return (
-        current.withColumn("_rn", F.row_number().over(ordered))
-        .withColumn("replay_count", (F.count(F.lit(1)).over(w) - 1).cast("int"))
-        .filter("_rn = 1")
-        .drop("_rn")
+    cols = [c for c in current.columns if c != business_key]
+    agg = current.groupBy(business_key).agg(
+        F.min_by(F.struct(*cols), F.col(row_key)).alias("_winner"),
+        (F.count(F.lit(1)) - 1).cast("int").alias("replay_count"),
     )
+    return agg.select(business_key, "_winner.*", "replay_count")

@@ -36,7 +36,8 @@ def reduce_internal(valid_log: DataFrame) -> DataFrame:
     batch holding a row nor row order changes the outcome.
     """
     current = cdc_current_state(valid_log, ["id"], ts="_ts", op="Op", tiebreak=_TIEBREAK)
-    return cdc_dedup_replays(current).select(*PAYMENT_COLUMNS)
+    kept = current.select(*[c for c in PAYMENT_COLUMNS if c != "replay_count"])
+    return cdc_dedup_replays(kept).select(*PAYMENT_COLUMNS)
 
 
 def internal_payments_ingest(inputs: Inputs) -> DataFrame:
