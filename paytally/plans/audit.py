@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.columns import cdc_time, is_payment_key, payment_key
 from paytally.operators.cdc import cdc_history
+from paytally.operators.sequence import number_within
 from paytally.plans.context import Inputs
 
 TRAIL_COLUMNS = ["transaction_id", "event_time", "event_type", "source", "detail"]
@@ -54,24 +55,20 @@ def audit_events(inputs: Inputs) -> DataFrame:
     return changes.unionByName(lines).unionByName(verdicts)
 
 
-def compliance_audit_trail(inputs: Inputs) -> DataFrame:
-    """One ordered timeline per payment; ``seq`` numbers its events from 1.
+def number_events(events: DataFrame) -> DataFrame:
+    """``seq`` numbers each payment's events from 1 by time, type, source, detail.
 
-    The window is per payment key, whose events are bounded by its changes,
-    lines and verdicts.
+    Numbering runs per payment and event date with per-date offsets, so a
+    payment with an outsized history is spread over its dates.
     """
-    ev = audit_events(inputs)
-    w = Window.partitionBy("transaction_id").orderBy(
-        F.col("event_time").asc_nulls_last(), "event_type", "source", "detail"
-    )
-    return ev.select(
-        "transaction_id",
-        F.row_number().over(w).cast("int").alias("seq"),
-        "event_time",
-        "event_type",
-        "source",
-        "detail",
-    )
+    order = [F.col("event_time").asc_nulls_last(), F.col("event_type"), F.col("source"), F.col("detail")]
+    numbered = number_within(events, "transaction_id", F.to_date("event_time"), order)
+    return numbered.select("transaction_id", "seq", *TRAIL_COLUMNS[1:])
+
+
+def compliance_audit_trail(inputs: Inputs) -> DataFrame:
+    """One ordered timeline per payment of changes, file lines and verdicts."""
+    return number_events(audit_events(inputs))
 
 
 def payment_status_history(inputs: Inputs) -> DataFrame:

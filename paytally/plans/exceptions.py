@@ -132,31 +132,56 @@ def null_merchant_recovery(inputs: Inputs) -> DataFrame:
 def reversal_pairs(inputs: Inputs) -> DataFrame:
     """Each REVERSED line with the latest SETTLED line of its payment not after it.
 
-    One window per payment key over its few lines, ordered by time with
-    SETTLED before REVERSED at one instant; ``last(..., ignorenulls)`` carries
-    the latest settlement forward to each reversal.
+    A carry-forward in two levels, so no payment's lines are sorted whole in
+    one task: within each (payment, settlement date) a running
+    ``last(..., ignorenulls)`` ordered by time (SETTLED before REVERSED at one
+    instant) finds the latest earlier settlement of that date; the latest
+    settlement of each earlier date comes from per-date maxima carried
+    forward over the payment's dates (bounded by the calendar).  Among
+    settlements at one instant the highest reference, then the latest file
+    date, wins.
     """
-    lines = inputs.lines.filter(F.col("transaction_id").isNotNull())
-    settled = F.when(
-        F.col("status") == "SETTLED",
-        F.struct(
-            F.col("processor_reference").alias("ref"),
-            F.col("reference_date").alias("date"),
-            F.col("settled_at").alias("at"),
-            F.col("amount").alias("amount"),
-        ),
+    lines = inputs.lines.filter(F.col("transaction_id").isNotNull()).withColumn("_day", F.to_date("settled_at"))
+    is_settled = F.col("status") == "SETTLED"
+    settled = F.struct(
+        F.col("settled_at").alias("at"),
+        F.col("processor_reference").alias("ref"),
+        F.col("reference_date").alias("date"),
+        F.col("amount").alias("amount"),
     )
-    w = (
-        Window.partitionBy("transaction_id")
+    local_w = (
+        Window.partitionBy("transaction_id", "_day")
         .orderBy(
             F.col("settled_at"),
-            F.when(F.col("status") == "SETTLED", 0).otherwise(1),
+            F.when(is_settled, 0).otherwise(1),
             F.col("processor_reference"),
+            F.col("reference_date"),
+            F.col("amount"),
         )
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    tagged = lines.withColumn("prev", F.last(settled, ignorenulls=True).over(w))
-    rev = tagged.filter(F.col("status") == "REVERSED")
+    local = lines.withColumn("_local", F.last(F.when(is_settled, settled), ignorenulls=True).over(local_w))
+    per_day = (
+        lines.filter(is_settled)
+        .groupBy("transaction_id", "_day")
+        .agg(F.max(settled).alias("_day_last"))
+    )
+    carry_w = Window.partitionBy("transaction_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    rev_days = lines.filter(F.col("status") == "REVERSED").select("transaction_id", "_day").distinct()
+    # Dates with reversals but no settlement need the carry as well.
+    all_days = per_day.select("transaction_id", "_day", F.lit(True).alias("_has")).unionByName(
+        rev_days.withColumn("_has", F.lit(False))
+    )
+    carry_all = all_days.groupBy("transaction_id", "_day").agg(F.max("_has").alias("_has")).join(
+        per_day, ["transaction_id", "_day"], "left"
+    ).select(
+        "transaction_id",
+        "_day",
+        F.last("_day_last", ignorenulls=True).over(carry_w).alias("_before"),
+    )
+    rev = local.filter(F.col("status") == "REVERSED").join(carry_all, ["transaction_id", "_day"], "left")
+    prev = F.coalesce(F.col("_local"), F.col("_before"))
+    rev = rev.withColumn("prev", prev)
     seconds = F.unix_timestamp("settled_at") - F.unix_timestamp("prev.at")
     return rev.select(
         "transaction_id",

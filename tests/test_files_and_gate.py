@@ -93,3 +93,47 @@ def test_every_line_and_payment_reaches_the_ledger(spark, inputs):
     dated = raw.filter(F.col("file_name").rlike(r"^settlement_\d{4}-\d{2}-\d{2}\.csv$")).count()
     valid = inputs.lines.agg(F.sum("line_count")).first()[0]
     assert valid + ingest.settlement_quarantine(inputs).count() == dated
+
+
+def test_audit_trail_numbering_and_append_only(spark, inputs, scratch_dir):
+    from pyspark.sql import Window
+
+    from paytally.plans import audit, publish
+
+    trail = audit.compliance_audit_trail(inputs)
+    ev = audit.audit_events(inputs)
+    w = Window.partitionBy("transaction_id").orderBy(F.col("event_time").asc_nulls_last(), "event_type", "source", "detail")
+    brute = ev.select("transaction_id", F.row_number().over(w).cast("int").alias("seq"), *audit.TRAIL_COLUMNS[1:])
+    assert _ms(trail) == _ms(brute)
+    path = f"{scratch_dir}/trail"
+    first = publish.append_audit_events(inputs, path)
+    assert first == ev.count()
+    assert publish.append_audit_events(inputs, path) == 0
+    assert _ms(publish.read_audit_trail(spark, path)) == _ms(brute)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reversal_pairs_equal_a_plain_window(spark, data_dir, scale):
+    from pyspark.sql import Window
+
+    from paytally.plans.exceptions import reversal_pairs
+
+    inp = Inputs(spark, f"{data_dir}/{scale}")
+    lines = inp.lines.filter(F.col("transaction_id").isNotNull())
+    settled = F.when(
+        F.col("status") == "SETTLED",
+        F.struct(F.col("processor_reference").alias("ref"), F.col("reference_date").alias("date"),
+                 F.col("settled_at").alias("at"), F.col("amount").alias("amount")),
+    )
+    w = (Window.partitionBy("transaction_id")
+         .orderBy("settled_at", F.when(F.col("status") == "SETTLED", 0).otherwise(1), "processor_reference",
+                  "reference_date", "amount")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rev = lines.withColumn("prev", F.last(settled, ignorenulls=True).over(w)).filter(F.col("status") == "REVERSED")
+    brute = rev.select(
+        "transaction_id", F.col("processor_reference").alias("reversal_reference"), F.col("reference_date").alias("reversal_date"),
+        F.col("prev.ref").alias("settled_reference"), F.col("prev.date").alias("settled_date"),
+        F.floor((F.unix_timestamp("settled_at") - F.unix_timestamp("prev.at")) / 86400).cast("int").alias("days_between"),
+        (F.col("prev.amount") == F.col("amount")).alias("amount_equal"), F.col("prev").isNotNull().alias("has_settlement"),
+    )
+    assert _ms(reversal_pairs(inp)) == _ms(brute)
