@@ -55,14 +55,27 @@ def cdc_history(
     ``valid_from`` is the change time; ``valid_to`` the next change's time
     (exclusive), null for the open version; ``is_current`` marks the open one.
     A D change starts no version but ends the one before it, so a deleted key
-    has no current version.  Exact copies count once, and a version that ends
-    the instant it starts (two changes at one time) is left out.
+    has no current version.  Exact copies count once, changes without a
+    readable time are left out, and a version that ends the instant it
+    starts (two changes at one time) is left out.
+
+    The next change is found in two levels, so a key with a very long
+    history is never sorted whole in one task: within each (key, change
+    date) by ``lead``, and across dates from each date's first change time,
+    looked up over the key's dates (bounded by the calendar).
     """
-    distinct = log.dropDuplicates()
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), op_rank(op))
+    distinct = log.filter(F.col(ts).isNotNull()).dropDuplicates().withColumn("_day", F.to_date(F.col(ts)))
+    local_w = Window.partitionBy(*keys, "_day").orderBy(F.col(ts), op_rank(op))
+    local = distinct.withColumn("_next", F.lead(F.col(ts)).over(local_w))
+    firsts = distinct.groupBy(*keys, "_day").agg(F.min(F.col(ts)).alias("_first"))
+    next_day = firsts.select(
+        *keys, "_day", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day")).alias("_next_day")
+    )
+    joined = local.join(next_day, [*keys, "_day"], "left")
     return (
-        distinct.withColumn("valid_from", F.col(ts))
-        .withColumn("valid_to", F.lead(F.col(ts)).over(w))
+        joined.withColumn("valid_from", F.col(ts))
+        .withColumn("valid_to", F.coalesce(F.col("_next"), F.col("_next_day")))
+        .drop("_next", "_next_day", "_day")
         .filter(F.col(op).isin("I", "U"))
         .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
         .withColumn("is_current", F.col("valid_to").isNull())

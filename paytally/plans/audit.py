@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import cdc_time, is_payment_key, payment_key
@@ -78,8 +78,9 @@ def payment_status_history(inputs: Inputs) -> DataFrame:
     out; each id's changes then form versions ordered by change time.
     """
     rows = inputs.txn_valid.select("transaction_id", "id", "Op", "_ts", "status", "amount", "merchant_id").dropDuplicates()
-    kept = Window.partitionBy("transaction_id")
-    rows = rows.withColumn("_kept", F.min(F.when(F.col("Op") == "I", F.col("id"))).over(kept)).filter(
+    # The kept insert id per payment: an aggregation combined map-side.
+    kept = rows.filter(F.col("Op") == "I").groupBy("transaction_id").agg(F.min("id").alias("_kept"))
+    rows = rows.join(kept, "transaction_id", "left").filter(
         (F.col("Op") != "I") | (F.col("id") == F.col("_kept"))
     )
     hist = cdc_history(rows.drop("_kept"), ["id"], ts="_ts", op="Op")

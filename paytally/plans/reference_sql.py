@@ -586,6 +586,66 @@ SELECT day, currency, transacted_7d, net_7d, CAST(net_7d - transacted_7d AS DECI
 FROM t
 """
 
+
+# Type-2 history of the merchant register.
+MERCHANT_HISTORY_SQL = """
+WITH d AS (
+    SELECT DISTINCT id, upper(trim(merchant_id)) AS merchant_id, legal_name, trade_name, document, primary_cnae, Op,
+           CAST(try_strptime(_timestamp, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM merchant_log
+), v AS (
+    SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts, CASE Op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END) AS valid_to
+    FROM d WHERE ts IS NOT NULL
+)
+SELECT id, ts AS valid_from, valid_to, valid_to IS NULL AS is_current, merchant_id, legal_name, trade_name, document, primary_cnae
+FROM v WHERE Op IN ('I', 'U') AND (valid_to IS NULL OR valid_to > ts)
+"""
+
+# Type-2 history of each run's status.
+RUN_HISTORY_SQL = """
+WITH d AS (
+    SELECT DISTINCT id AS run_id, TRY_CAST(trim(reference_date) AS DATE) AS reference_date, status,
+           CAST(try_strptime(completed_at, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS completed_at, Op,
+           CAST(try_strptime(_timestamp, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts,
+           file_name, total_transactions, started_at, created_at
+    FROM recon_runs
+), v AS (
+    SELECT *, lead(ts) OVER (PARTITION BY run_id ORDER BY ts, CASE Op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END) AS valid_to
+    FROM d WHERE ts IS NOT NULL
+)
+SELECT run_id, ts AS valid_from, valid_to, valid_to IS NULL AS is_current, status, reference_date, completed_at
+FROM v WHERE Op IN ('I', 'U') AND (valid_to IS NULL OR valid_to > ts)
+"""
+
+
+# Type-2 history of each payment's status and amount.
+PAYMENT_STATUS_HISTORY_SQL = r"""
+WITH raw AS (
+    SELECT id, transaction_id, merchant_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v1
+    UNION ALL
+    SELECT id, transaction_id, merchant_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v2
+), v AS (
+    SELECT DISTINCT id, lower(trim(transaction_id)) AS transaction_id, upper(trim(merchant_id)) AS merchant_id,
+           TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount, status, Op,
+           CAST(try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM raw
+    WHERE regexp_full_match(coalesce(lower(trim(transaction_id)), ''), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+      AND isfinite(amount) AND amount >= 0
+      AND try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND upper(trim(currency)) IN ('BRL', 'USD', 'EUR') AND status IN ('COMPLETED', 'PENDING', 'FAILED')
+      AND Op IN ('I', 'U', 'D')
+), k AS (SELECT transaction_id, min(id) AS kept FROM v WHERE Op = 'I' GROUP BY 1),
+f AS (SELECT v.* FROM v LEFT JOIN k USING (transaction_id) WHERE v.Op <> 'I' OR v.id = k.kept),
+h AS (
+    SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts, CASE Op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END) AS valid_to
+    FROM f
+)
+SELECT transaction_id, id, ts AS valid_from, valid_to, valid_to IS NULL AS is_current, status, amount, merchant_id
+FROM h WHERE Op IN ('I', 'U') AND (valid_to IS NULL OR valid_to > ts)
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -626,4 +686,7 @@ REFERENCE_SQL = {
     "reversal_rate_by_date": REVERSAL_RATE_SQL,
     "merchant_settlement_latency": MERCHANT_LATENCY_SQL,
     "currency_gap_trend": CURRENCY_GAP_SQL,
+    "merchant_history": MERCHANT_HISTORY_SQL,
+    "run_history": RUN_HISTORY_SQL,
+    "payment_status_history": PAYMENT_STATUS_HISTORY_SQL,
 }

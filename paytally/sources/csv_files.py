@@ -66,14 +66,20 @@ def scan_settlement_csv(spark: SparkSession, path: str, fields: list[str] | None
     return out
 
 
-def sink_daily_csv(lines: DataFrame, path: str) -> None:
-    """Write text lines as one header-carrying CSV per ``reference_date`` folder.
+# Each date's lines are spread over this many writers (and files).
+WRITERS_PER_DATE = 8
 
-    Rows are hash-partitioned by date first, so each date is written by one
-    task into one file.
+
+def sink_daily_csv(lines: DataFrame, path: str, writers_per_date: int = WRITERS_PER_DATE) -> None:
+    """Write text lines as header-carrying CSV files in one folder per ``reference_date``.
+
+    Rows are hash-partitioned by date and a salt of the payment key, so a
+    date holding a large share of all lines is written by several tasks,
+    and each date's folder holds at most ``writers_per_date`` files.
     """
+    salt = F.pmod(F.xxhash64("transaction_id", "processor_reference"), F.lit(writers_per_date))
     (
-        lines.repartition("reference_date")
+        lines.repartition("reference_date", salt)
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
