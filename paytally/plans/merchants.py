@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import cdc_time, merchant_code, month_of, safe_rate
@@ -48,13 +48,9 @@ def merchant_dimension(typed: DataFrame) -> DataFrame:
         typed, ["id"], ts="_ts", op="Op", tiebreak=["updated_at", "trade_name", "legal_name", "primary_cnae"]
     )
     digits = F.regexp_replace("raw_document", r"[^0-9]", "")
-    w = Window.partitionBy("merchant_id").orderBy(F.col("id").asc())
-    return (
-        current.filter(F.col("merchant_id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter("_rn = 1")
-        .select(
-            "merchant_id",
+    rows = current.filter(F.col("merchant_id").isNotNull()).select(
+        "merchant_id",
+        F.struct(
             "id",
             "legal_name",
             "trade_name",
@@ -63,8 +59,12 @@ def merchant_dimension(typed: DataFrame) -> DataFrame:
             "primary_cnae",
             "created_at",
             "updated_at",
-        )
+        ).alias("_row"),
+        "id",
     )
+    # Lowest id per code: an aggregation combined map-side, so a code shared
+    # by many row ids never lands whole on one task.
+    return rows.groupBy("merchant_id").agg(F.min_by("_row", "id").alias("_row")).select("merchant_id", "_row.*")
 
 
 def merchant_history(typed: DataFrame) -> DataFrame:
