@@ -13,8 +13,6 @@ from paytally.schemas import MONEY, OPS
 
 # 8-4-4-4-12 lower-case hexadecimal, the shape of a payment key.
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-# Change-log times: ISO 8601 with an offset, optionally with fractions.
-CDC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
 # Processor settlement time: seconds precision, an optional trailing Z, UTC.
 SETTLED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
 SETTLED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -36,8 +34,14 @@ def is_true(c: Column) -> Column:
 
 
 def cdc_time(c: str | Column) -> Column:
-    """Parse a change-log time string to a UTC timestamp; null when unparsable."""
-    return F.try_to_timestamp(F.trim(col(c)), F.lit(CDC_TIME_FORMAT))
+    """Parse a change-log time string to a timestamp; null when unparsable.
+
+    ISO 8601 text with an offset (``2026-03-06T09:48:55+00:00``) is read by
+    Spark's native timestamp cast, several times faster than a pattern
+    parser; text without an offset is read in the session zone, which every
+    job pins to UTC.
+    """
+    return F.trim(col(c)).try_cast("timestamp")
 
 
 def op_rank(c: str | Column = "Op") -> Column:
