@@ -330,7 +330,8 @@ def dataset_fingerprint(spark, base_dir):
 
 
 def quality_gate(spark, base_dir):
-    return quality.quality_gate(_inputs(spark, base_dir))
+    """Evaluate the checks and store this run's verdicts; publication is a caller's step."""
+    return quality.record_gate(_inputs(spark, base_dir), new_store(spark, "quality-checks")).drop("checked_at")
 
 
 def compliance_audit_trail(spark, base_dir):

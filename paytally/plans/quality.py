@@ -93,16 +93,23 @@ def quality_gate(inputs: Inputs) -> DataFrame:
     )
 
 
-def gate_and_publish(inputs: Inputs, results_path: str, publish: Callable[[], None]) -> DataFrame:
-    """Evaluate the gate, store its verdicts, and publish only if no ERROR check fails.
+def record_gate(inputs: Inputs, results_path: str) -> DataFrame:
+    """Evaluate the gate and append this run's verdicts to ``results_path``.
 
-    The verdict table is a dozen rows; it is written to ``results_path``
-    (appending one run's verdicts) before deciding.
+    The verdict table is a dozen rows, so it is collected once and written
+    from the driver; the returned frame holds exactly what was stored.
     """
     gate = quality_gate(inputs).withColumn("checked_at", F.current_timestamp())
     rows = gate.collect()
     stored = inputs.spark.createDataFrame(rows, gate.schema)
-    stored.write.mode("append").parquet(results_path)
+    stored.coalesce(1).write.mode("append").parquet(results_path)
+    return stored
+
+
+def gate_and_publish(inputs: Inputs, results_path: str, publish: Callable[[], None]) -> DataFrame:
+    """Evaluate the gate, store its verdicts, and publish only if no ERROR check fails."""
+    stored = record_gate(inputs, results_path)
+    rows = stored.collect()
     failed = [r["check_name"] for r in rows if r["verdict"] == "FAIL"]
     if failed:
         raise QualityGateError("quality gate failed: " + ", ".join(failed))

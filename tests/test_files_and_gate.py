@@ -137,3 +137,36 @@ def test_reversal_pairs_equal_a_plain_window(spark, data_dir, scale):
         (F.col("prev.amount") == F.col("amount")).alias("amount_equal"), F.col("prev").isNotNull().alias("has_settlement"),
     )
     assert _ms(reversal_pairs(inp)) == _ms(brute)
+
+
+def test_conform_another_processor_feed(spark, inputs):
+    """A made-up second processor's feed: other column names, status words, decimal commas, local time format."""
+    raw = inputs.settlement_lines.filter(F.col("file_name").rlike(r"^settlement_\d{4}-\d{2}-\d{2}\.csv$"))
+    other = raw.select(
+        F.concat(F.lit("liq_"), F.date_format(F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)), "yyyyMMdd"), F.lit(".txt")).alias("arquivo"),
+        F.col("transaction_id").alias("id_transacao"),
+        F.col("merchant_id").alias("loja"),
+        F.regexp_replace("amount", r"\.", ",").alias("valor"),
+        F.col("currency").alias("moeda"),
+        F.date_format(F.try_to_timestamp(F.regexp_replace("settled_at", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")), "dd/MM/yyyy HH:mm:ss").alias("liquidado_em"),
+        F.col("processor_reference").alias("ref"),
+        F.when(F.col("status") == "SETTLED", "LIQUIDADO").when(F.col("status") == "REVERSED", "ESTORNADO").otherwise(F.col("status")).alias("situacao"),
+    )
+    mapping = exports.FeedMapping(
+        processor="second",
+        columns={"transaction_id": "id_transacao", "merchant_id": "loja", "amount": "valor", "currency": "moeda",
+                 "settled_at": "liquidado_em", "processor_reference": "ref", "status": "situacao"},
+        statuses={"LIQUIDADO": "SETTLED", "ESTORNADO": "REVERSED"},
+        decimal_comma=True,
+        time_format="dd/MM/yyyy HH:mm:ss",
+        file_name="arquivo",
+        date_format="yyyyMMdd",
+    )
+    conformed = exports.conform_processor_feed(other, mapping)
+    assert conformed.filter(F.col("processor") != "second").count() == 0
+    typed = Inputs(spark, inputs.base_dir)
+    typed.__dict__["settlement_lines"] = conformed.drop("processor")
+    mine = Inputs(spark, inputs.base_dir)
+    mine.__dict__["settlement_lines"] = raw
+    cols = ["reference_date", "file_name", "transaction_id", "amount", "currency", "settled_at", "processor_reference", "status"]
+    assert _ms(typed.lines, cols) == _ms(mine.lines, cols)
