@@ -646,6 +646,178 @@ SELECT transaction_id, id, ts AS valid_from, valid_to, valid_to IS NULL AS is_cu
 FROM h WHERE Op IN ('I', 'U') AND (valid_to IS NULL OR valid_to > ts)
 """
 
+
+# Typed settlement lines with their repair flags and reasons, dated files only.
+_TYPED_LINES = r"""
+WITH dated AS (
+    SELECT *, TRY_CAST(regexp_extract(file_name, '^settlement_(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE) AS reference_date
+    FROM settlement_lines
+    WHERE regexp_full_match(file_name, 'settlement_\d{4}-\d{2}-\d{2}\.csv')
+), t AS (
+    SELECT *, lower(trim(transaction_id)) AS tid, trim(amount) AS a, trim(settled_at) AS s
+    FROM dated WHERE reference_date IS NOT NULL
+), r AS (
+    SELECT *, CASE WHEN regexp_full_match(a, '-?\d+,\d{1,2}') THEN replace(a, ',', '.') ELSE a END AS amt_text
+    FROM t
+)
+SELECT *,
+       list_filter([
+           CASE WHEN tid IS NULL THEN 'NULL_TRANSACTION_ID' END,
+           CASE WHEN tid IS NOT NULL AND NOT regexp_full_match(tid, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') THEN 'BAD_TRANSACTION_ID' END,
+           CASE WHEN NOT coalesce(regexp_full_match(amt_text, '-?\d+(\.\d{1,2})?') AND TRY_CAST(amt_text AS DECIMAL(18,2)) IS NOT NULL, false) THEN 'BAD_AMOUNT' END,
+           CASE WHEN NOT coalesce(regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?') AND try_strptime(rtrim(s, 'Z'), '%Y-%m-%dT%H:%M:%S') IS NOT NULL, false) THEN 'BAD_SETTLED_AT' END,
+           CASE WHEN NOT coalesce(trim(currency) IN ('BRL', 'USD', 'EUR'), false) THEN 'BAD_CURRENCY' END,
+           CASE WHEN NOT coalesce(trim(status) IN ('SETTLED', 'REVERSED'), false) THEN 'BAD_STATUS' END
+       ], lambda x: x IS NOT NULL) AS reasons
+FROM r
+"""
+
+# Rejected file lines with their raw text and reasons.
+SETTLEMENT_QUARANTINE_SQL = f"""
+WITH t AS ({_TYPED_LINES})
+SELECT file_name, transaction_id, merchant_id, amount, currency, settled_at, processor_reference, status, reasons
+FROM t WHERE len(reasons) > 0
+"""
+
+# Rejected internal change rows with every reason.
+INTERNAL_QUARANTINE_SQL = r"""
+WITH raw AS (
+    SELECT 1 AS batch, id, transaction_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v1
+    UNION ALL
+    SELECT 2, id, transaction_id, amount, currency, status, created_at, updated_at, Op, _timestamp FROM txn_log_v2
+), r AS (
+    SELECT *, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(lower(trim(transaction_id)), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false) THEN 'BAD_TRANSACTION_ID' END,
+        CASE WHEN NOT coalesce(isfinite(amount) AND amount >= 0, false) THEN 'BAD_AMOUNT' END,
+        CASE WHEN try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z') IS NULL OR try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S%z') IS NULL
+                  OR try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') IS NULL THEN 'BAD_TIMESTAMP' END,
+        CASE WHEN NOT coalesce(upper(trim(currency)) IN ('BRL', 'USD', 'EUR'), false) THEN 'BAD_CURRENCY' END,
+        CASE WHEN NOT coalesce(status IN ('COMPLETED', 'PENDING', 'FAILED'), false) THEN 'BAD_STATUS' END,
+        CASE WHEN NOT coalesce(Op IN ('I', 'U', 'D'), false) THEN 'BAD_OP' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM raw
+)
+SELECT batch, id, transaction_id, Op, _timestamp, reasons FROM r WHERE len(reasons) > 0
+"""
+
+# Both raw batches, every row.
+TXN_BATCHES_UNION_SQL = """
+SELECT 1 AS batch, id, transaction_id, merchant_id, amount, currency, status, description, created_at, updated_at, Op, _timestamp,
+       CAST(NULL AS VARCHAR) AS payment_method
+FROM txn_log_v1
+UNION ALL
+SELECT 2, id, transaction_id, merchant_id, amount, currency, status, description, created_at, updated_at, Op, _timestamp, payment_method
+FROM txn_log_v2
+"""
+
+# Valid lines of the latest business date.
+LATEST_DAY_SQL = f"""
+WITH {_BASE}
+SELECT reference_date, file_name, transaction_id, merchant_id, amount, currency, settled_at, processor_reference, status, line_count
+FROM lines WHERE reference_date = (SELECT max(reference_date) FROM lines)
+"""
+
+# Per received file: lines, valid, rejected, repaired, time range and totals.
+SETTLEMENT_MANIFEST_SQL = r"""
+WITH t AS (
+    SELECT file_name,
+           TRY_CAST(regexp_extract(file_name, '^settlement_(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE) AS reference_date,
+           lower(trim(transaction_id)) AS tid, trim(amount) AS a, trim(settled_at) AS s, trim(currency) AS c, trim(status) AS st,
+           merchant_id AS raw_m
+    FROM settlement_lines
+), r AS (
+    SELECT *, CASE WHEN regexp_full_match(a, '-?\d+,\d{1,2}') THEN replace(a, ',', '.') ELSE a END AS amt_text,
+           coalesce(regexp_full_match(a, '-?\d+,\d{1,2}'), false) AS rep_a,
+           coalesce(regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}'), false) AS rep_t,
+           coalesce(upper(trim(raw_m)) <> raw_m, false) AS rep_m
+    FROM t
+), v AS (
+    SELECT *, CASE WHEN regexp_full_match(amt_text, '-?\d+(\.\d{1,2})?') THEN TRY_CAST(amt_text AS DECIMAL(18,2)) END AS amount,
+           CASE WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?') THEN try_strptime(rtrim(s, 'Z'), '%Y-%m-%dT%H:%M:%S') END AS settled
+    FROM r
+), q AS (
+    SELECT *, reference_date IS NOT NULL AND NOT (
+        tid IS NOT NULL AND regexp_full_match(tid, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+        AND amount IS NOT NULL AND settled IS NOT NULL AND coalesce(c IN ('BRL', 'USD', 'EUR'), false)
+        AND coalesce(st IN ('SETTLED', 'REVERSED'), false)) AS rejected
+    FROM v
+)
+SELECT file_name, max(reference_date) AS reference_date, count(*) AS lines,
+       count(*) FILTER (WHERE NOT rejected) AS valid, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE NOT rejected AND (rep_a OR rep_t OR rep_m)) AS repaired,
+       min(settled) FILTER (WHERE NOT rejected) AS first_settled, max(settled) FILTER (WHERE NOT rejected) AS last_settled,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT rejected AND st = 'SETTLED'), 0) AS DECIMAL(28,2)) AS settled_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT rejected AND st = 'REVERSED'), 0) AS DECIMAL(28,2)) AS reversed_amount
+FROM q GROUP BY file_name
+"""
+
+# Recorded processor-only verdicts whose payment exists internally.
+MISFILED_RESULTS_SQL = f"""
+WITH {_BASE}, rec AS ({RECORDED_CURRENT_SQL})
+SELECT rec.result_id, rec.reference_date, rec.transaction_id, rec.processor_amount,
+       p.created_at AS internal_created_at, p.amount AS internal_amount
+FROM rec JOIN payments p ON lower(trim(rec.transaction_id)) = p.transaction_id
+WHERE rec.category = 'UNRECONCILED_PROCESSOR'
+"""
+
+# PENDING payments by currency and age.
+PENDING_AGING_SQL = r"""
+WITH p AS (""" + PAYMENTS_SQL.replace(";", "") + r"""),
+raw AS (SELECT _timestamp FROM txn_log_v1 UNION ALL SELECT _timestamp FROM txn_log_v2),
+a AS (SELECT max(CAST(try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP)) AS t FROM raw),
+h AS (SELECT currency, amount, floor(date_diff('second', created_at, (SELECT t FROM a)) / 3600) AS hours FROM p WHERE status = 'PENDING')
+SELECT currency,
+       CASE WHEN hours < 24 THEN '0-24h' WHEN hours < 72 THEN '24-72h' WHEN hours < 168 THEN '3-7d' ELSE '7d+' END AS bucket,
+       count(*) AS payments, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM h GROUP BY ALL
+"""
+
+# Run status per calendar date, 2026-03-01 to 2026-04-29, as of 2026-04-30T00:00Z.
+OPS_RUN_HEALTH_SQL = f"""
+WITH runs AS ({RUNS_CURRENT_SQL}),
+cal AS (SELECT CAST(d AS DATE) AS calendar_date FROM range(DATE '2026-03-01', DATE '2026-04-30', INTERVAL 1 DAY) t(d)),
+per AS (
+    SELECT reference_date, count(*) AS runs, count(*) FILTER (WHERE status = 'FAILED') AS failed_runs,
+           max(run_id) FILTER (WHERE is_final) AS final_run_id
+    FROM runs GROUP BY reference_date
+)
+SELECT cal.calendar_date, CAST(coalesce(per.runs, 0) AS BIGINT) AS runs, CAST(coalesce(per.failed_runs, 0) AS BIGINT) AS failed_runs,
+       per.final_run_id, f.status AS final_status, f.duration_minutes AS final_duration_minutes,
+       CASE WHEN per.runs IS NULL THEN 'MISSING'
+            WHEN f.status = 'IN_PROGRESS' AND f.started_at < TIMESTAMP '2026-04-30 00:00:00' - INTERVAL 6 HOUR THEN 'STUCK'
+            WHEN f.status = 'IN_PROGRESS' THEN 'RUNNING'
+            WHEN f.status = 'FAILED' THEN 'FAILED'
+            WHEN f.status = 'COMPLETED' AND per.failed_runs > 0 THEN 'RECOVERED'
+            ELSE 'OK' END AS health
+FROM cal LEFT JOIN per ON per.reference_date = cal.calendar_date
+LEFT JOIN runs f ON f.run_id = per.final_run_id
+"""
+
+# Daily-run rows summed per date, currency and category.
+DAILY_RUN_SUMMARY_SQL = f"""
+WITH {_BASE},
+d AS (SELECT DISTINCT TRY_CAST(regexp_extract(file_name, '^settlement_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.csv$', 1) AS DATE) AS run_date
+      FROM settlement_lines WHERE regexp_full_match(file_name, 'settlement_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.csv')),
+ps AS (SELECT p.*, d.run_date FROM payments p JOIN d ON date_diff('day', CAST(p.created_at AS DATE), d.run_date) BETWEEN 0 AND 7),
+ls AS (SELECT l.*, l.reference_date AS run_date FROM lines l),
+j AS (
+    SELECT coalesce(ls.run_date, ps.run_date) AS reference_date,
+           coalesce(ps.currency, ls.currency) AS currency,
+           CASE WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL AND abs(ls.amount - ps.amount) <= 0.01 THEN 'MATCHED'
+                WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL THEN 'MISMATCHED'
+                WHEN ls.transaction_id IS NOT NULL THEN 'UNRECONCILED_PROCESSOR'
+                ELSE 'UNRECONCILED_INTERNAL' END AS category,
+           ps.amount AS internal_amount, ls.amount AS processor_amount,
+           CASE WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL THEN abs(ls.amount - ps.amount) END AS difference
+    FROM ls FULL OUTER JOIN ps ON ls.transaction_id = ps.transaction_id AND ls.run_date = ps.run_date
+)
+SELECT reference_date, currency, category, count(*) AS rows,
+       CAST(coalesce(sum(internal_amount), 0) AS DECIMAL(28,2)) AS internal_amount,
+       CAST(coalesce(sum(processor_amount), 0) AS DECIMAL(28,2)) AS processor_amount,
+       CAST(coalesce(sum(difference), 0) AS DECIMAL(28,2)) AS absolute_difference
+FROM j GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -689,4 +861,13 @@ REFERENCE_SQL = {
     "merchant_history": MERCHANT_HISTORY_SQL,
     "run_history": RUN_HISTORY_SQL,
     "payment_status_history": PAYMENT_STATUS_HISTORY_SQL,
+    "settlement_quarantine": SETTLEMENT_QUARANTINE_SQL,
+    "internal_quarantine": INTERNAL_QUARANTINE_SQL,
+    "txn_batches_union": TXN_BATCHES_UNION_SQL,
+    "latest_day_extract": LATEST_DAY_SQL,
+    "settlement_file_manifest": SETTLEMENT_MANIFEST_SQL,
+    "misfiled_processor_results": MISFILED_RESULTS_SQL,
+    "pending_payment_aging": PENDING_AGING_SQL,
+    "ops_run_health": OPS_RUN_HEALTH_SQL,
+    "daily_run_summary": DAILY_RUN_SUMMARY_SQL,
 }
