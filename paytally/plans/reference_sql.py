@@ -818,6 +818,96 @@ SELECT reference_date, currency, category, count(*) AS rows,
 FROM j GROUP BY ALL
 """
 
+
+# Every literal daily run over every dated file.
+BACKFILL_SQL = f"""
+WITH {_BASE},
+d AS (SELECT DISTINCT TRY_CAST(regexp_extract(file_name, '^settlement_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.csv$', 1) AS DATE) AS run_date
+      FROM settlement_lines WHERE regexp_full_match(file_name, 'settlement_\\d{{4}}-\\d{{2}}-\\d{{2}}\\.csv')),
+ps AS (SELECT p.*, d.run_date FROM payments p JOIN d ON date_diff('day', CAST(p.created_at AS DATE), d.run_date) BETWEEN 0 AND 7),
+ls AS (SELECT l.*, l.reference_date AS run_date FROM lines l)
+SELECT coalesce(ls.run_date, ps.run_date) AS reference_date,
+       CAST(year(coalesce(ls.run_date, ps.run_date)) * 10000 + month(coalesce(ls.run_date, ps.run_date)) * 100
+            + day(coalesce(ls.run_date, ps.run_date)) AS BIGINT) AS run_id,
+       coalesce(ls.transaction_id, ps.transaction_id) AS transaction_id, ls.processor_reference,
+       coalesce(ps.merchant_id, ls.merchant_id) AS merchant_id, coalesce(ps.currency, ls.currency) AS currency,
+       CASE WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL AND abs(ls.amount - ps.amount) <= 0.01 THEN 'MATCHED'
+            WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL THEN 'MISMATCHED'
+            WHEN ls.transaction_id IS NOT NULL THEN 'UNRECONCILED_PROCESSOR'
+            ELSE 'UNRECONCILED_INTERNAL' END AS category,
+       ps.amount AS internal_amount, ls.amount AS processor_amount,
+       CASE WHEN ls.transaction_id IS NOT NULL AND ps.transaction_id IS NOT NULL
+            THEN CAST(abs(ls.amount - ps.amount) AS DECIMAL(18,2)) END AS difference
+FROM ls FULL OUTER JOIN ps ON ls.transaction_id = ps.transaction_id AND ls.run_date = ps.run_date
+"""
+
+# Per-date category counts of the stored daily runs.
+STREAM_DAILY_HEALTH_SQL = f"""
+WITH r AS ({BACKFILL_SQL})
+SELECT reference_date, count(*) AS total,
+       count(*) FILTER (WHERE category = 'MATCHED') AS matched,
+       count(*) FILTER (WHERE category = 'MISMATCHED') AS mismatched,
+       count(*) FILTER (WHERE category = 'UNRECONCILED_PROCESSOR') AS unreconciled_processor,
+       count(*) FILTER (WHERE category = 'UNRECONCILED_INTERNAL') AS unreconciled_internal,
+       round((count(*) - count(*) FILTER (WHERE category = 'MATCHED')) / count(*), 6) AS discrepancy_rate
+FROM r GROUP BY reference_date
+"""
+
+# The ledger as stored by the incremental refresh.
+LEDGER_REFRESH_SQL = f"""
+WITH ledger AS ({LEDGER_SQL})
+SELECT reference_date, transaction_id, processor_reference, category, internal_amount, processor_amount, is_open FROM ledger
+"""
+
+# Each run's declared total against its file's lines and its results.
+RUN_CONTROL_TOTALS_SQL = f"""
+WITH {_BASE}, runs AS ({RUNS_CURRENT_SQL}),
+f AS (SELECT file_name, count(*) AS file_lines FROM settlement_lines GROUP BY 1),
+r AS (SELECT run_id, count(*) AS processor_results FROM recon_results
+      WHERE processor_amount IS NOT NULL AND NOT isnan(processor_amount) GROUP BY 1),
+o AS (SELECT file_name, sum(line_count) AS orphan_lines FROM lines l
+      WHERE status = 'REVERSED' AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.transaction_id = l.transaction_id)
+      GROUP BY 1),
+t AS (
+    SELECT runs.run_id, runs.reference_date, runs.status, runs.total_transactions AS declared,
+           CAST(coalesce(f.file_lines, 0) AS BIGINT) AS file_lines,
+           CAST(coalesce(r.processor_results, 0) AS BIGINT) AS processor_results,
+           CAST(coalesce(o.orphan_lines, 0) AS BIGINT) AS orphan_lines
+    FROM runs LEFT JOIN f USING (file_name) LEFT JOIN r USING (run_id) LEFT JOIN o USING (file_name)
+)
+SELECT *, declared - file_lines AS line_gap, declared - (processor_results + orphan_lines) AS result_gap,
+       declared - file_lines = 0 AND declared - (processor_results + orphan_lines) = 0 AS ties
+FROM t
+"""
+
+# Standing verdicts against the recomputed ledger, per payment.
+RECORDED_AUDIT_SQL = f"""
+WITH {_BASE}, ledger AS ({LEDGER_SQL}), rec AS ({RECORDED_CURRENT_SQL}),
+r AS (SELECT lower(trim(transaction_id)) AS transaction_id, list_sort(list_distinct(list(category))) AS c
+      FROM rec WHERE transaction_id IS NOT NULL GROUP BY 1),
+m AS (SELECT transaction_id, list_sort(list_distinct(list(category))) AS c FROM ledger WHERE transaction_id IS NOT NULL GROUP BY 1),
+late AS (SELECT DISTINCT l.transaction_id FROM lines l JOIN payments p ON l.transaction_id = p.transaction_id
+         WHERE date_diff('day', CAST(p.created_at AS DATE), l.reference_date) > 7)
+SELECT coalesce(r.transaction_id, m.transaction_id) AS transaction_id,
+       array_to_string(r.c, ',') AS recorded_categories, array_to_string(m.c, ',') AS recomputed_categories,
+       CASE WHEN r.c IS NULL THEN 'NOT_RECORDED'
+            WHEN m.c IS NULL THEN 'NOT_RECOMPUTED'
+            WHEN r.c = m.c THEN 'AGREES'
+            WHEN list_contains(m.c, 'UNRECONCILED_PROCESSOR') AND list_contains(m.c, 'UNRECONCILED_INTERNAL')
+                 AND coalesce(r.transaction_id, m.transaction_id) IN (SELECT transaction_id FROM late) THEN 'LATE'
+            ELSE 'DIFFERS' END AS audit_status
+FROM r FULL OUTER JOIN m ON r.transaction_id = m.transaction_id
+"""
+
+# Standing results joined to their final run and current merchant.
+FACT_SQL = f"""
+WITH runs AS ({RUNS_CURRENT_SQL}), rec AS ({RECORDED_CURRENT_SQL}), m AS ({MERCHANTS_SQL})
+SELECT rec.result_id, rec.run_id, rec.reference_date, runs.file_name, runs.status AS run_status, rec.transaction_id,
+       rec.merchant_id, m.trade_name, m.legal_name, m.primary_cnae, m.merchant_id IS NOT NULL AS merchant_known,
+       rec.category, rec.internal_amount, rec.processor_amount, rec.difference, rec.created_at
+FROM rec LEFT JOIN runs ON rec.run_id = runs.run_id LEFT JOIN m ON upper(trim(rec.merchant_id)) = m.merchant_id
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -870,4 +960,14 @@ REFERENCE_SQL = {
     "pending_payment_aging": PENDING_AGING_SQL,
     "ops_run_health": OPS_RUN_HEALTH_SQL,
     "daily_run_summary": DAILY_RUN_SUMMARY_SQL,
+    "reconciliation_backfill": BACKFILL_SQL,
+    "stream_reconcile_arrivals": BACKFILL_SQL,
+    "stream_daily_health": STREAM_DAILY_HEALTH_SQL,
+    "ledger_incremental_refresh": LEDGER_REFRESH_SQL,
+    "stream_settlement_ingest": LINES_SQL,
+    "stream_cdc_upsert": PAYMENTS_SQL,
+    "stream_merchant_upsert": MERCHANTS_SQL,
+    "run_control_totals": RUN_CONTROL_TOTALS_SQL,
+    "recorded_results_audit": RECORDED_AUDIT_SQL,
+    "reconciliation_fact_publish": FACT_SQL,
 }
