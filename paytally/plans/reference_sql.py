@@ -908,6 +908,139 @@ SELECT rec.result_id, rec.run_id, rec.reference_date, runs.file_name, runs.statu
 FROM rec LEFT JOIN runs ON rec.run_id = runs.run_id LEFT JOIN m ON upper(trim(rec.merchant_id)) = m.merchant_id
 """
 
+
+# Open internal payments per date and currency (brute force over the calendar).
+DAILY_OPEN_ITEMS_SQL = f"""
+WITH {_BASE},
+cal AS (SELECT CAST(d AS DATE) AS as_of_date FROM range((SELECT min(reference_date) FROM lines),
+        (SELECT max(reference_date) FROM lines) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+o AS (
+    SELECT cal.as_of_date, p.currency, p.amount, CAST(p.created_at AS DATE) AS c
+    FROM cal JOIN payments p ON CAST(p.created_at AS DATE) BETWEEN cal.as_of_date - 7 AND cal.as_of_date
+    WHERE NOT EXISTS (SELECT 1 FROM lines l WHERE l.transaction_id = p.transaction_id
+                      AND l.reference_date BETWEEN CAST(p.created_at AS DATE) AND cal.as_of_date)
+)
+SELECT as_of_date, currency, count(*) AS open_items, CAST(sum(amount) AS DECIMAL(28,2)) AS open_amount,
+       count(*) FILTER (WHERE c = as_of_date - 7) AS expiring
+FROM o GROUP BY ALL
+"""
+
+# Dates whose discrepancy rate is far above the previous 28 days.
+ANOMALIES_SQL = f"""
+WITH h AS ({OPS_DAILY_HEALTH_SQL}),
+b AS (
+    SELECT a.reference_date, a.discrepancy_rate,
+           (SELECT avg(discrepancy_rate) FROM h x WHERE x.reference_date BETWEEN a.reference_date - 28 AND a.reference_date - 1) AS mean,
+           (SELECT stddev_pop(discrepancy_rate) FROM h x WHERE x.reference_date BETWEEN a.reference_date - 28 AND a.reference_date - 1) AS sd,
+           (SELECT count(*) FROM h x WHERE x.reference_date BETWEEN a.reference_date - 28 AND a.reference_date - 1) AS n
+    FROM h a
+), z AS (SELECT *, CASE WHEN n >= 7 AND sd > 0 THEN (discrepancy_rate - mean) / sd END AS z FROM b)
+SELECT reference_date, discrepancy_rate, round(mean, 6) AS baseline_mean, round(sd, 6) AS baseline_sd, round(z, 3) AS z
+FROM z WHERE z > 3
+"""
+
+# Change-log lag per change date and operation.
+CDC_EXTRACT_LAG_SQL = r"""
+WITH raw AS (
+    SELECT id, transaction_id, merchant_id, amount, currency, status, description, CAST(NULL AS VARCHAR) AS payment_method,
+           created_at, updated_at, Op, _timestamp, 1 AS batch FROM txn_log_v1
+    UNION ALL
+    SELECT id, transaction_id, merchant_id, amount, currency, status, description, payment_method,
+           created_at, updated_at, Op, _timestamp, 2 FROM txn_log_v2
+), v AS (
+    SELECT DISTINCT id, lower(trim(transaction_id)) AS transaction_id, upper(trim(merchant_id)) AS merchant_id,
+           TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount, upper(trim(currency)) AS currency, status, description,
+           payment_method, Op,
+           CAST(try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS created,
+           CAST(try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS updated,
+           CAST(try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) AS ts
+    FROM raw
+    WHERE regexp_full_match(coalesce(lower(trim(transaction_id)), ''), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+      AND isfinite(amount) AND amount >= 0
+      AND try_strptime(trim(created_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND try_strptime(trim(_timestamp), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+      AND upper(trim(currency)) IN ('BRL', 'USD', 'EUR') AND status IN ('COMPLETED', 'PENDING', 'FAILED')
+      AND Op IN ('I', 'U', 'D')
+), l AS (
+    SELECT CAST(ts AS DATE) AS change_date, Op,
+           date_diff('second', CASE WHEN Op = 'I' THEN created ELSE updated END, ts) AS lag, updated > ts AS ahead
+    FROM v
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY change_date, Op ORDER BY lag) AS k, count(*) OVER (PARTITION BY change_date, Op) AS n FROM l
+)
+SELECT change_date, Op, count(*) AS changes, max(lag) AS max_lag_seconds,
+       CAST(min(lag) FILTER (WHERE k * 100 >= n * 50) AS BIGINT) AS median_lag_seconds, count(*) FILTER (WHERE ahead) AS ahead
+FROM r GROUP BY ALL
+"""
+
+# The service's way of recording verdicts, rebuilt from typed payments and lines.
+SYNTH_RECORDED_SQL = f"""
+WITH {_BASE},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY settled_at NULLS LAST, processor_reference NULLS LAST, reference_date, amount, status) AS k
+                     FROM lines WHERE transaction_id IS NOT NULL) WHERE k = 1),
+j AS (SELECT f.transaction_id AS l_tid, f.reference_date AS l_date, f.amount AS processor_amount, f.status AS l_status,
+             p.transaction_id AS p_tid, p.amount AS internal_amount, CAST(p.created_at AS DATE) AS c
+      FROM f FULL OUTER JOIN payments p ON f.transaction_id = p.transaction_id)
+SELECT coalesce(l_tid, p_tid) AS transaction_id, coalesce(l_date, c) AS anchor_date,
+       CASE WHEN p_tid IS NULL THEN 'UNRECONCILED_PROCESSOR' WHEN l_tid IS NULL THEN 'UNRECONCILED_INTERNAL'
+            WHEN abs(processor_amount - internal_amount) <= 0.01 THEN 'MATCHED' ELSE 'MISMATCHED' END AS category,
+       internal_amount, processor_amount, CAST(abs(processor_amount - internal_amount) AS DECIMAL(18,2)) AS difference
+FROM j WHERE l_status = 'SETTLED' OR l_tid IS NULL
+"""
+
+# Each ledger row with the merchant version in force at creation (or settlement).
+MERCHANT_AS_OF_SQL = f"""
+WITH ledger AS ({LEDGER_SQL}), h AS ({MERCHANT_HISTORY_SQL}),
+c AS (
+    SELECT l.*, h.id AS vid, h.valid_from AS version_valid_from, h.trade_name, h.primary_cnae,
+           row_number() OVER (PARTITION BY l.merchant_id, coalesce(l.created_at, l.settled_at) ORDER BY h.id, h.valid_from DESC) AS k
+    FROM (SELECT DISTINCT merchant_id, created_at, settled_at FROM ledger) l
+    JOIN h ON h.merchant_id = l.merchant_id AND h.valid_from <= coalesce(l.created_at, l.settled_at)
+          AND (h.valid_to IS NULL OR coalesce(l.created_at, l.settled_at) < h.valid_to)
+), r AS (SELECT DISTINCT merchant_id, coalesce(created_at, settled_at) AS t, version_valid_from, trade_name, primary_cnae FROM c WHERE k = 1)
+SELECT ledger.reference_date, ledger.transaction_id, ledger.processor_reference, ledger.category, ledger.merchant_id,
+       r.version_valid_from, r.trade_name, r.primary_cnae, r.merchant_id IS NOT NULL AS version_found
+FROM ledger LEFT JOIN r ON r.merchant_id = ledger.merchant_id AND r.t = coalesce(ledger.created_at, ledger.settled_at)
+"""
+
+# Discrepancies per industry code and month, merchant attributes as of each payment.
+INDUSTRY_ROLLUP_SQL = f"""
+WITH a AS ({MERCHANT_AS_OF_SQL})
+SELECT coalesce(primary_cnae, 'UNKNOWN') AS cnae, CAST(date_trunc('month', reference_date) AS DATE) AS month,
+       count(*) AS rows, count(*) FILTER (WHERE category = 'MATCHED') AS matched,
+       round((count(*) - count(*) FILTER (WHERE category = 'MATCHED')) / count(*), 6) AS discrepancy_rate,
+       count(DISTINCT merchant_id) AS merchants
+FROM a GROUP BY ALL
+"""
+
+# Valid lines written back as text, one row per delivered copy.
+CSV_EXPORT_SQL = f"""
+WITH {_BASE}
+SELECT reference_date, transaction_id, merchant_id, CAST(amount AS VARCHAR) AS amount, currency,
+       strftime(settled_at, '%Y-%m-%dT%H:%M:%SZ') AS settled_at, processor_reference, status
+FROM lines, range(line_count) t(i)
+"""
+
+# Each reversal with the latest earlier settlement of the same payment.
+REVERSAL_PAIRS_SQL = f"""
+WITH {_BASE},
+r AS (SELECT * FROM lines WHERE status = 'REVERSED' AND transaction_id IS NOT NULL),
+c AS (
+    SELECT r.transaction_id, r.processor_reference AS reversal_reference, r.reference_date AS reversal_date, r.settled_at AS r_at,
+           r.amount AS r_amount, r.file_name AS r_file, r.merchant_id AS r_m, r.currency AS r_c,
+           s.processor_reference AS s_ref, s.reference_date AS s_date, s.settled_at AS s_at, s.amount AS s_amount,
+           row_number() OVER (PARTITION BY r.transaction_id, r.processor_reference, r.reference_date, r.settled_at, r.amount, r.file_name, r.merchant_id, r.currency
+                              ORDER BY s.settled_at DESC NULLS LAST, s.processor_reference DESC NULLS LAST, s.reference_date DESC NULLS LAST,
+                                       s.amount DESC NULLS LAST) AS k
+    FROM r LEFT JOIN lines s ON s.transaction_id = r.transaction_id AND s.status = 'SETTLED' AND s.settled_at <= r.settled_at
+)
+SELECT transaction_id, reversal_reference, reversal_date, s_ref AS settled_reference, s_date AS settled_date,
+       CAST(floor(date_diff('second', s_at, r_at) / 86400) AS INTEGER) AS days_between,
+       s_amount = r_amount AS amount_equal, s_ref IS NOT NULL OR s_at IS NOT NULL AS has_settlement
+FROM c WHERE k = 1
+"""
+
 REFERENCE_SQL = {
     "internal_payments_ingest": PAYMENTS_SQL,
     "settlement_file_ingest": LINES_SQL,
@@ -970,4 +1103,12 @@ REFERENCE_SQL = {
     "run_control_totals": RUN_CONTROL_TOTALS_SQL,
     "recorded_results_audit": RECORDED_AUDIT_SQL,
     "reconciliation_fact_publish": FACT_SQL,
+    "daily_open_items": DAILY_OPEN_ITEMS_SQL,
+    "discrepancy_rate_anomalies": ANOMALIES_SQL,
+    "cdc_extract_lag": CDC_EXTRACT_LAG_SQL,
+    "synth_recorded_results": SYNTH_RECORDED_SQL,
+    "merchant_as_of_join": MERCHANT_AS_OF_SQL,
+    "industry_discrepancy_rollup": INDUSTRY_ROLLUP_SQL,
+    "settlement_csv_export": CSV_EXPORT_SQL,
+    "reversal_pairs": REVERSAL_PAIRS_SQL,
 }

@@ -277,13 +277,20 @@ def synth_recorded_results(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """Stand-in service verdicts the way the production service records them.
 
     One row per payment key: its first line (earliest ``settled_at``, then
-    ``processor_reference``) when that line is SETTLED, else nothing for
+    ``processor_reference``, then the earliest file date; a window group
+    limit keeps one row per key map-side) when that line is SETTLED, else nothing for
     keys with lines; payments with no line at all get UNRECONCILED_INTERNAL.
     No window applies, so late pairs count as matched or mismatched.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("transaction_id").orderBy(F.col("settled_at").asc_nulls_last(), F.col("processor_reference").asc_nulls_last())
+    w = Window.partitionBy("transaction_id").orderBy(
+        F.col("settled_at").asc_nulls_last(),
+        F.col("processor_reference").asc_nulls_last(),
+        F.col("reference_date").asc(),
+        F.col("amount").asc(),
+        F.col("status").asc(),
+    )
     first = (
         lines.filter(F.col("transaction_id").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
