@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from paytally.functions.columns import month_of
 from paytally.plans.context import Inputs
 
-# HyperLogLog++ relative standard deviation: about 1% (16,384 registers);
-# small groups fall in the linear-counting range and are near exact.
-DISTINCT_RSD = 0.01
+# Apache DataSketches HLL with 2^14 slots (about 0.8% relative error, a few
+# KB of state per group).  Small groups stay in the sketch's coupon list and
+# set modes, which keep 26-bit hash coupons and are practically exact; the
+# sketches are mergeable, so daily sketches can be stored and unioned.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy (0.01% of n).
 QUANTILE_ACCURACY = 10_000
 
@@ -18,7 +20,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_distinct_payments(inputs: Inputs) -> DataFrame:
     """Estimated distinct payments per date and currency, with exact line counts."""
     return inputs.lines.groupBy("reference_date", "currency").agg(
-        F.approx_count_distinct("transaction_id", DISTINCT_RSD).cast("double").alias("distinct_payments"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", HLL_LG_K)).cast("double").alias("distinct_payments"),
         F.count(F.lit(1)).alias("lines"),
     )
 
