@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,16 @@ def record_gate(inputs: Inputs, results_path: str) -> DataFrame:
     from the driver; the returned frame holds exactly what was stored.
     """
     gate = quality_gate(inputs).withColumn("checked_at", F.current_timestamp())
-    rows = gate.collect()
+    # The twelve checks read the same typed tables; keep them for the one
+    # collect (spilling to disk when large) instead of deriving them twelve times.
+    shared = [inputs.txn_typed, inputs.lines_typed, inputs.payments, inputs.lines, inputs.ledger_wide]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = gate.collect()
+    finally:
+        for df in shared:
+            df.unpersist()
     stored = inputs.spark.createDataFrame(rows, gate.schema)
     stored.coalesce(1).write.mode("append").parquet(results_path)
     return stored
