@@ -174,12 +174,35 @@ def window_bounds(reference_date: dt.date) -> tuple[dt.date, dt.date]:
     return reference_date - dt.timedelta(days=WINDOW_DAYS), reference_date
 
 
+def _lines_then_unpaired(p: DataFrame, i: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Lines left-joined to their payment, plus payments no line names.
+
+    ``keys`` pairs line-side and payment-side key columns.  Payments are
+    unique per key, so the left join never multiplies lines and adaptive
+    execution may split a hot key's lines; the unpaired payments come from
+    an anti join against the distinct line keys, combined map-side.
+    """
+    cond = None
+    for a, b in keys:
+        c = F.col(a) == F.col(b)
+        cond = c if cond is None else cond & c
+    line_rows = p.join(i, cond, "left")
+    line_keys = p.select(*[F.col(a).alias(f"_k{n}") for n, (a, _) in enumerate(keys)]).distinct()
+    anti = None
+    for n, (_, b) in enumerate(keys):
+        c = F.col(b) == F.col(f"_k{n}")
+        anti = c if anti is None else anti & c
+    unpaired = i.join(line_keys, anti, "left_anti")
+    empty_line = [F.lit(None).cast(f.dataType).alias(f.name) for f in p.schema.fields]
+    return line_rows.unionByName(unpaired.select(*empty_line, *i.columns))
+
+
 def reconcile_run(payments: DataFrame, lines: DataFrame, reference_date: dt.date) -> DataFrame:
     """The literal daily run: one date's file against payments in its window.
 
     Internal scope is ``created_at`` in ``[D-7 00:00Z, D+1 00:00Z)``; both
-    sides are filtered before the full outer join so partition pruning on the
-    stored tables applies.  Payments outside scope never appear; a line whose
+    sides are filtered before they join so partition pruning on the stored
+    tables applies.  Payments outside scope never appear; a line whose
     payment is out of scope is UNRECONCILED_PROCESSOR.
     """
     lo, hi = window_bounds(reference_date)
@@ -192,7 +215,7 @@ def reconcile_run(payments: DataFrame, lines: DataFrame, reference_date: dt.date
         # A stored table partitioned by creation date: prune to the window.
         scoped = scoped.filter(F.col("created_date").between(F.lit(lo), F.lit(hi)))
     day = lines.filter(F.col("reference_date") == d)
-    joined = processor_side(day).join(internal_side(scoped), F.col("p_tid") == F.col("i_tid"), "full_outer")
+    joined = _lines_then_unpaired(processor_side(day), internal_side(scoped), [("p_tid", "i_tid")])
     return _result_columns(classify(joined), d).select(*RUN_RESULT_COLUMNS)
 
 
@@ -200,9 +223,9 @@ def reconcile_runs(payments: DataFrame, lines: DataFrame, run_dates: DataFrame)
     """Many literal daily runs at once, one set-based plan.
 
     ``run_dates`` holds one ``reference_date`` per run to perform.  Each
-    payment is expanded to the eight dates whose window holds it, kept only
+    payment is expanded to the eight dates whose window holds them, kept only
     for dates being run (a semi join against ``run_dates``, whose size is
-    bounded by the number of calendar days), then joined to the lines on
+    bounded by the number of calendar days), then matched with the lines on
     ``(reference_date, transaction_id)``.  The result equals the union of
     :func:`reconcile_run` over those dates.
     """
@@ -214,11 +237,7 @@ def reconcile_runs(payments: DataFrame, lines: DataFrame, run_dates: DataFrame)
     p = processor_side(lines).join(
         F.broadcast(dates.withColumnRenamed("run_date", "p_reference_date")), "p_reference_date", "left_semi"
     )
-    joined = p.join(
-        i,
-        (F.col("p_tid") == F.col("i_tid")) & (F.col("p_reference_date") == F.col("run_date")),
-        "full_outer",
-    )
+    joined = _lines_then_unpaired(p, i, [("p_reference_date", "run_date"), ("p_tid", "i_tid")])
     return _result_columns(classify(joined), F.coalesce("p_reference_date", "run_date")).select(
         *RUN_RESULT_COLUMNS
     )

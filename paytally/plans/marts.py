@@ -241,11 +241,17 @@ def daily_open_items(inputs: Inputs) -> DataFrame:
     pay = inputs.payments.select(
         "transaction_id", "currency", "amount", F.to_date("created_at").alias("c")
     )
-    lines = inputs.lines.select(F.col("transaction_id").alias("l_tid"), F.col("reference_date").alias("l_date"))
-    first_line = (
-        pay.join(lines, (F.col("transaction_id") == F.col("l_tid")) & (F.col("l_date") >= F.col("c")), "left")
-        .groupBy("transaction_id", "currency", "amount", "c")
-        .agg(F.min("l_date").alias("first_line"))
+    # File dates per payment key, combined map-side: a key with millions of
+    # lines arrives as one bounded set of dates.
+    dates = inputs.lines.groupBy(F.col("transaction_id").alias("l_tid")).agg(F.collect_set("reference_date").alias("l_dates"))
+    first_line = pay.join(dates, F.col("transaction_id") == F.col("l_tid"), "left").select(
+        "transaction_id",
+        "currency",
+        "amount",
+        "c",
+        F.array_min(F.filter(F.coalesce("l_dates", F.array().cast("array<date>")), lambda d: d >= F.col("c"))).alias(
+            "first_line"
+        ),
     )
     end = F.least(F.date_add("c", WINDOW_DAYS + 1), F.coalesce("first_line", F.date_add("c", WINDOW_DAYS + 1)))
     iv = first_line.select("currency", "amount", "c", end.alias("end")).filter(F.col("end") > F.col("c"))
