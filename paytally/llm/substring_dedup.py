@@ -148,7 +148,7 @@ def _repeats_within(words: Words, min_words: int) -> np.ndarray:
     return starts[again]
 
 
-def _kept_rows(min_words: int):
+def _kept_rows(min_words: int, keep_layout: bool):
     """The text that is left of each document, and the maximal repeats taken out of it."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def _kept_rows(min_words: int):
                     else:
                         repeats.append([])
                     n_removed.append(n)
-                    kept.append(b" ".join(own).decode("utf-8", "surrogatepass"))
+                    kept.append(text.as_py() if keep_layout and not n else b" ".join(own).decode("utf-8", "surrogatepass"))
                 columns = {
                     "doc_id": part.column("doc_id"),
                     "n_words": pa.array(words.counts, pa.int64()),
@@ -198,14 +198,14 @@ def _collected(condition: str, name: str):
     return F.collect_list(F.when(F.expr(condition), F.col("windows"))).alias(name)
 
 
-def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = False) -> DataFrame:
+def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = False, keep_layout: bool = False) -> DataFrame:
     """Take out every word covered by a ``min_words``-word sequence that starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same document.
     All windows are judged on the given texts, not on what is left of them.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the words left, joined by one
-    space) and ``repeats`` (start and length in words of each maximal repeat taken out).  Other
+    space; with ``keep_layout`` a text that loses nothing stays as it is) and ``repeats`` (start and length in words of each maximal repeat taken out).  Other
     columns are ignored; with ``carry`` they come along in a struct ``carried``, so their names
     never clash.
 
@@ -259,5 +259,5 @@ def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = Fa
     return (
         docs.join(extended.select("doc_id", "whole"), "doc_id", "left")
         .join(single, "doc_id", "left")
-        .mapInArrow(_kept_rows(min_words), schema)
+        .mapInArrow(_kept_rows(min_words, keep_layout), schema)
     )

@@ -49,8 +49,9 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
 class Words:
     """The words of several texts: ``hashes`` in order, text ``i`` holding ``bounds[i]:bounds[i + 1]``."""
 
-    def __init__(self, hashes: np.ndarray, bounds: np.ndarray):
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, tails: np.ndarray | None = None):
         self.hashes = hashes
+        self.tails = np.zeros(len(hashes), np.uint16) if tails is None else tails  # the last two bytes of each word
         self.bounds = bounds
         self.counts = np.diff(bounds)
         self._prefix: np.ndarray | None = None
@@ -89,14 +90,15 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.nonzero(first)[0]
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else None
-    if place is None:
-        place = np.zeros(len(data), np.int64)
-        place[starts[0] :] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
+    data, inside, offsets, starts = data[starts[0] :], inside[starts[0] :], offsets - starts[0], starts - starts[0]
+    room = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data)) - np.repeat(starts, room)
     values = _BYTE_VALUES[data] * _power("up", _MULTIPLIER, int(place.max()) + 1)[place]
     values[~inside] = 0
     hashes = mix(np.add.reduceat(values, starts))
-    return Words(hashes, np.searchsorted(starts, offsets))
+    last = starts + np.add.reduceat(inside, starts, dtype=np.int64) - 1
+    tails = data[last].astype(np.uint16) | (np.where(last > starts, data[last - 1], 0).astype(np.uint16) << 8)
+    return Words(hashes, np.searchsorted(starts, offsets), tails)
 
 
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_texts: int = SLICE_TEXTS) -> Iterator[tuple[int, int]]:
