@@ -87,6 +87,8 @@ def read_vocabulary(counts: DataFrame, most_frequent: int = 1_000_000) -> Vocabu
     tail_class = np.full(65536, CLASSES - 1, np.int64)
     ranked = tails.sort_values(["n", "tail"], ascending=[False, True])["tail"].to_numpy()
     tail_class[ranked] = OWN_CLASSES + np.minimum(np.arange(len(ranked)), shared - 1)
+    if not len(token):
+        token, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     order = np.argsort(token)
     out = Vocabulary(
         own, np.arange(len(own)), tail_class, np.zeros(CLASSES), token[order], n[order], int(tails["n"].sum()), int(tails["distinct"].sum())

@@ -254,7 +254,7 @@ def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = Fa
     schema = "doc_id long, n_words long, n_removed long, kept_text string, repeats array<struct<start: long, length: long>>"
     if carry:
         others = [c for c in documents.columns if c not in ("doc_id", "text")]
-        docs = documents.select("doc_id", "text", F.struct(F.lit(0).alias("row"), *others).alias("carried"))
+        docs = documents.select("doc_id", "text", F.struct(*(others or [F.lit(None).alias("none")])).alias("carried"))
         schema += f", carried {docs.schema['carried'].dataType.simpleString()}"
     return (
         docs.join(extended.select("doc_id", "whole"), "doc_id", "left")
