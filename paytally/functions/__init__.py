@@ -1,39 +1 @@
 """Column expressions shared by the jobs (all built-in Spark functions)."""
-
-from paytally.functions.columns import (
-    AMOUNT_PATTERN,
-    COMMA_DECIMAL_PATTERN,
-    DATED_FILE_PATTERN,
-    SETTLED_AT_PATTERN,
-    UUID_PATTERN,
-    cdc_time,
-    is_payment_key,
-    is_true,
-    merchant_code,
-    money_from_double,
-    month_of,
-    op_rank,
-    payment_key,
-    reasons,
-    run_id_of,
-    safe_rate,
-)
-
-__all__ = [
-    "AMOUNT_PATTERN",
-    "COMMA_DECIMAL_PATTERN",
-    "DATED_FILE_PATTERN",
-    "SETTLED_AT_PATTERN",
-    "UUID_PATTERN",
-    "cdc_time",
-    "is_payment_key",
-    "is_true",
-    "merchant_code",
-    "money_from_double",
-    "month_of",
-    "op_rank",
-    "payment_key",
-    "reasons",
-    "run_id_of",
-    "safe_rate",
-]

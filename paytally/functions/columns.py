@@ -16,6 +16,8 @@ UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 # Processor settlement time: seconds precision, an optional trailing Z, UTC.
 SETTLED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
 SETTLED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# A change-log time: a full date, then optionally a time and an offset.
+CDC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 # A decimal comma: digits, a comma, one or two digits.
 COMMA_DECIMAL_PATTERN = r"^(-?\d+),(\d{1,2})$"
 # A valid file amount: optional minus, digits, optionally a point and 1-2 digits.
@@ -39,9 +41,11 @@ def cdc_time(c: str | Column) -> Column:
     ISO 8601 text with an offset (``2026-03-06T09:48:55+00:00``) is read by
     Spark's native timestamp cast, several times faster than a pattern
     parser; text without an offset is read in the session zone, which every
-    job pins to UTC.
+    job pins to UTC.  The shape is checked first, because the cast also takes
+    a bare year, and a bare time as one of today.
     """
-    return F.trim(col(c)).try_cast("timestamp")
+    text = F.trim(col(c))
+    return F.when(text.rlike(CDC_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def op_rank(c: str | Column = "Op") -> Column:

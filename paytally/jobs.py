@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and the folder of raw sources.
 
-These are the entry points a scheduler (or ``python -m paytally``) calls.
+These are the entry points a scheduler calls.
 Each returns the job's result as a DataFrame; jobs that persist tables write
 below the session's shared checkpoint folder and return what they stored.
 """
@@ -200,8 +200,10 @@ def industry_discrepancy_rollup(spark, base_dir):
 # -- runs ---------------------------------------------------------------------
 
 
-def ops_run_health(spark, base_dir):
-    return runs.ops_run_health(_inputs(spark, base_dir), HEALTH_FROM, HEALTH_TO, HEALTH_AS_OF)
+def ops_run_health(
+    spark, base_dir, date_from: dt.date = HEALTH_FROM, date_to: dt.date = HEALTH_TO, as_of: dt.datetime = HEALTH_AS_OF
+):
+    return runs.ops_run_health(_inputs(spark, base_dir), date_from, date_to, as_of)
 
 
 def run_file_totals(spark, base_dir):
@@ -336,9 +338,9 @@ def quality_gate(spark, base_dir):
 
 def compliance_audit_trail(spark, base_dir):
     """Append the audit events to a trail and read it back with sequence numbers."""
-    path = new_store(spark, "audit-trail")
-    publish.append_audit_events(_inputs(spark, base_dir), path)
-    return publish.read_audit_trail(spark, path)
+    path, inputs = new_store(spark, "audit-trail"), _inputs(spark, base_dir)
+    publish.append_audit_events(inputs, path)
+    return publish.read_audit_trail(inputs, path)
 
 
 def payment_status_history(spark, base_dir):

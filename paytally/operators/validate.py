@@ -56,7 +56,8 @@ def type_internal_log(log: DataFrame) -> DataFrame:
     BAD_STATUS, BAD_OP.  A null merchant is not a failure.
     """
     tid = payment_key("transaction_id")
-    amount = money_from_double("amount")
+    # The sign is checked before rounding: -0.004 is negative, not zero.
+    amount = F.when(F.col("amount") >= 0, money_from_double("amount"))
     created = cdc_time("created_at")
     updated = cdc_time("updated_at")
     ts = cdc_time("_timestamp")

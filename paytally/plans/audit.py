@@ -18,7 +18,10 @@ def _amount_text(c: str) -> F.Column:
 
 
 def audit_events(inputs: Inputs) -> DataFrame:
-    """Every internal change, file line and recorded verdict as one event row."""
+    """Every internal change, file line and recorded verdict as one event row.
+
+    The source of a verdict is its run id; :func:`with_run_status` adds the run's status.
+    """
     changes = (
         inputs.txn_valid.drop("raw_transaction_id", "raw_timestamp", "reasons")
         .dropDuplicates()
@@ -37,17 +40,13 @@ def audit_events(inputs: Inputs) -> DataFrame:
         F.col("file_name").alias("source"),
         _amount_text("amount").alias("detail"),
     )
-    runs = inputs.runs_current.select("run_id", F.col("status").alias("run_status"))
     verdicts = (
         inputs.raw("recon_results")
-        .join(runs, "run_id", "left")
         .select(
             payment_key("transaction_id").alias("transaction_id"),
             cdc_time("_timestamp").alias("event_time"),
             F.lit("VERDICT").alias("event_type"),
-            F.concat_ws(" ", F.col("run_id").cast("string"), F.coalesce("run_status", F.lit("UNKNOWN"))).alias(
-                "source"
-            ),
+            F.col("run_id").cast("string").alias("source"),
             F.col("category").alias("detail"),
         )
         .filter(is_payment_key(F.col("transaction_id")))
@@ -55,6 +54,18 @@ def audit_events(inputs: Inputs) -> DataFrame:
     return changes.unionByName(lines).unionByName(verdicts)
 
 
+def with_run_status(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Complete the source of verdicts to run id and current run status."""
+    status = runs.select(F.col("run_id").cast("string").alias("source"), F.col("status").alias("run_status"))
+    verdicts = (
+        events.filter("event_type = 'VERDICT'")
+        .join(status, "source", "left")
+        .withColumn("source", F.concat_ws(" ", "source", F.coalesce("run_status", F.lit("UNKNOWN"))))
+        .select(*TRAIL_COLUMNS)
+    )
+    return events.filter("event_type <> 'VERDICT'").select(*TRAIL_COLUMNS).unionByName(verdicts)
+
+
 def number_events(events: DataFrame) -> DataFrame:
     """``seq`` numbers each payment's events from 1 by time, type, source, detail.
 
@@ -68,7 +79,7 @@ def number_events(events: DataFrame) -> DataFrame:
 
 def compliance_audit_trail(inputs: Inputs) -> DataFrame:
     """One ordered timeline per payment of changes, file lines and verdicts."""
-    return number_events(audit_events(inputs))
+    return number_events(with_run_status(audit_events(inputs), inputs.runs_current))
 
 
 def payment_status_history(inputs: Inputs) -> DataFrame:

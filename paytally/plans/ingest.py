@@ -24,7 +24,7 @@ PAYMENT_COLUMNS = [
 
 # Deterministic order among changes of one id at the same instant and
 # operation (copies of one row, by the extract's promise).
-_TIEBREAK = ["updated_at", "status", "amount", "merchant_id", "currency", "description", "payment_method"]
+_TIEBREAK = ["updated_at", "status", "amount", "merchant_id", "currency", "payment_method"]
 
 
 def reduce_internal(valid_log: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import month_of, safe_rate
-from paytally.operators.joins import sized_broadcast
 from paytally.plans.context import Inputs
 from paytally.schemas import (
     MATCHED,
@@ -356,7 +355,7 @@ def cfo_volume_rollup(inputs: Inputs) -> DataFrame:
         F.coalesce("merchant_id", F.lit("UNKNOWN")).alias("merchant_id"),
         "amount",
     )
-    dim = sized_broadcast(inputs.merchants.select(F.col("merchant_id").alias("m_code"), "primary_cnae"))
+    dim = inputs.merchants.select(F.col("merchant_id").alias("m_code"), "primary_cnae")
     rows = lines.join(dim, F.col("merchant_id") == F.col("m_code"), "left").select(
         "currency", "month", F.coalesce("primary_cnae", F.lit("UNKNOWN")).alias("cnae"), "merchant_id", "amount"
     )
@@ -400,7 +399,7 @@ def merchant_discrepancy_scorecard(inputs: Inputs) -> DataFrame:
         _cat(MISMATCHED).alias("mismatched"),
         F.count_if(F.col("category").isin(UNRECONCILED_PROCESSOR, UNRECONCILED_INTERNAL)).alias("unreconciled"),
     )
-    dim = sized_broadcast(inputs.merchants.select(F.col("merchant_id").alias("m_code"), "trade_name"))
+    dim = inputs.merchants.select(F.col("merchant_id").alias("m_code"), "trade_name")
     rate = safe_rate(F.col("rows") - F.col("matched"), F.col("rows"))
     scored = g.withColumn("discrepancy_rate", rate).join(dim, F.col("merchant_id") == F.col("m_code"), "left")
     w = Window.partitionBy("month").orderBy(F.col("discrepancy_rate").desc(), F.col("rows").desc())

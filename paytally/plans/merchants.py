@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.columns import cdc_time, merchant_code, month_of, safe_rate
 from paytally.operators.cdc import cdc_current_state, cdc_history
-from paytally.operators.joins import as_of_join, sized_broadcast
+from paytally.operators.joins import as_of_join
 from paytally.plans.context import Inputs
 from paytally.schemas import MATCHED, MONEY_SUM
 
@@ -138,7 +138,7 @@ def industry_discrepancy_rollup(inputs: Inputs) -> DataFrame:
 
 def unknown_merchant_payments(inputs: Inputs) -> DataFrame:
     """Payments whose merchant code is not in the current register, per code."""
-    codes = sized_broadcast(inputs.merchants.select("merchant_id"))
+    codes = inputs.merchants.select("merchant_id")
     pay = inputs.payments.filter(F.col("merchant_id").isNotNull()).withColumn(
         "merchant_id", merchant_code("merchant_id")
     )

@@ -865,8 +865,9 @@ WITH {_BASE}, runs AS ({RUNS_CURRENT_SQL}),
 f AS (SELECT file_name, count(*) AS file_lines FROM settlement_lines GROUP BY 1),
 r AS (SELECT run_id, count(*) AS processor_results FROM recon_results
       WHERE processor_amount IS NOT NULL AND NOT isnan(processor_amount) GROUP BY 1),
-o AS (SELECT file_name, sum(line_count) AS orphan_lines FROM lines l
-      WHERE status = 'REVERSED' AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.transaction_id = l.transaction_id)
+o AS (SELECT file_name, count(*) AS orphan_lines FROM settlement_lines l
+      WHERE upper(trim(status)) = 'REVERSED'
+        AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.transaction_id = lower(trim(l.transaction_id)))
       GROUP BY 1),
 t AS (
     SELECT runs.run_id, runs.reference_date, runs.status, runs.total_transactions AS declared,

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.columns import cdc_time, run_id_of
+from paytally.functions.columns import cdc_time, payment_key, run_id_of
 from paytally.operators.cdc import cdc_current_state, cdc_history
 from paytally.plans.context import Inputs
 
@@ -150,7 +150,11 @@ def run_file_totals(inputs: Inputs) -> DataFrame:
 
 
 def run_control_totals(inputs: Inputs) -> DataFrame:
-    """Tie each run's declared total to its file's lines and its results."""
+    """Tie each run's declared total to its file's lines and its results.
+
+    All counts are over raw lines: a reversal that fails validation still
+    counts as an orphan if no internal payment has its key.
+    """
     runs = inputs.runs_current
     file_lines = _raw_file_lines(inputs)
     results = (
@@ -159,12 +163,12 @@ def run_control_totals(inputs: Inputs) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("processor_results"))
     )
-    from paytally.plans.exceptions import orphan_lines
-
     orphans = (
-        orphan_lines(inputs)
+        inputs.settlement_lines.filter(F.upper(F.trim("status")) == "REVERSED")
+        .select("file_name", payment_key("transaction_id").alias("transaction_id"))
+        .join(inputs.payments.select("transaction_id"), "transaction_id", "left_anti")
         .groupBy("file_name")
-        .agg(F.sum("line_count").alias("orphan_lines"))
+        .agg(F.count(F.lit(1)).alias("orphan_lines"))
     )
     out = (
         runs.join(file_lines, "file_name", "left")

@@ -24,13 +24,12 @@ STATUS_WEIGHTS = [("COMPLETED", 0.92), ("PENDING", 0.05), ("FAILED", 0.03)]
 CURRENCY_WEIGHTS = [("BRL", 0.95), ("USD", 0.04), ("EUR", 0.01)]
 # Log-normal amount parameters and clamp.
 AMOUNT_MU, AMOUNT_SIGMA, AMOUNT_MIN, AMOUNT_MAX = 4.5, 1.2, 0.50, 500_000.00
-# Industry codes of the register.
-CNAE_CODES = ["4712100", "5611203", "4711302", "6201501", "4789099"]
+INDUSTRIES = 40
 # Text formats of the generated rows: merchant code, legal and trade names,
 # processor reference, change-log time and settlement time.
 MERCHANT_CODE_FORMAT = "MERCH_%04d"
-LEGAL_NAME_FORMAT = "Empresa %04d LTDA"
-TRADE_NAME_FORMAT = "Loja %04d"
+LEGAL_NAME_FORMAT = "Merchant Company %04d"
+TRADE_NAME_FORMAT = "Merchant %04d"
 PROCESSOR_REFERENCE_FORMAT = "PS-%s-%010d"
 ISO = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -70,7 +69,8 @@ def synth_merchants(keys: DataFrame, key: str = "key", seed: int = 42) -> DataFr
     updated = F.timestamp_add("SECOND", (draw(seed, "m_updated", k) * 180 * 86400).cast("int"), created)
     code = F.format_string(MERCHANT_CODE_FORMAT, k)
     doc = F.lpad(F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("doc"), k.cast("string"))), 1, 12), 16, 10), 14, "0")
-    cnae = F.element_at(F.array(*[F.lit(c) for c in CNAE_CODES]), (draw(seed, "cnae", k) * len(CNAE_CODES)).cast("int") + 1)
+    # Seven-digit industry codes, evenly spaced.
+    cnae = F.format_string("%07d", (draw(seed, "cnae", k) * INDUSTRIES).cast("int") * (9_000_000 // INDUSTRIES) + 1_000_000)
     base = F.struct(
         k.cast("bigint").alias("id"),
         code.alias("merchant_id"),

@@ -8,6 +8,8 @@ into 15230 and binds columns by position, not by name.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,56 +32,57 @@ def _file_name_column() -> F.Column:
     ).otherwise(name)
 
 
+def _header_names(line: str) -> list[str]:
+    """Column names of a header line, without quotes, blanks and byte-order mark."""
+    return [name.strip() for name in next(csv.reader([line.lstrip("\ufeff")]), [])]
+
+
 def scan_settlement_csv(spark: SparkSession, path: str, fields: list[str] | None = None) -> DataFrame:
     """Read settlement CSV files as text lines with ``file_name``.
 
-    Columns are bound by header name: the distinct header layouts are found
-    with one distributed pass over the files' text (one row per file), and
-    each layout is read with a schema in its own column order.  A header-only
-    file yields no rows.
+    Columns are bound by header name, in any order and case; further columns
+    are ignored and missing ones are null.  The first line of each file is
+    found with one distributed pass (one row per file), and files of one
+    layout are read together.  A header-only file yields no rows.  A file
+    whose header names none of ``fields`` raises an error.
     """
     fields = fields or SETTLEMENT_FIELDS
-    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
-    first = F.lower(F.trim(F.split("value", ",").getItem(0)))
+    first_block = spark.read.text(path).filter("_metadata.file_block_start = 0")
     headers = (
-        text.filter(first.isin([f.lower() for f in fields]))
+        first_block.select("value", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("at"))
         .groupBy("file_path")
-        .agg(F.first("value").alias("header"))
+        .agg(F.min_by("value", "at").alias("header"))
         .collect()
     )
-    layouts: dict[str, list[str]] = {}
+    layouts: dict[tuple[str, ...], list[str]] = {}
     for r in headers:
-        layouts.setdefault(r["header"], []).append(r["file_path"])
-    out = None
-    for header, files in layouts.items():
-        cols = [c.strip() for c in header.split(",")]
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
-        df = df.select(
-            _file_name_column().alias("file_name"),
-            *[(F.col(c) if c in cols else F.lit(None).cast("string")).alias(c) for c in fields],
+        names = tuple(name.lower() for name in _header_names(r["header"]))
+        if not set(names) & {f.lower() for f in fields}:
+            raise ValueError(f"no known column in the header of {r['file_path']}: {r['header'][:200]!r}")
+        layouts.setdefault(names, []).append(r["file_path"])
+    schema = T.StructType([T.StructField("file_name", T.StringType())] + [T.StructField(c, T.StringType()) for c in fields])
+    out = spark.createDataFrame([], schema)
+    for names, files in layouts.items():
+        columns = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true").schema(columns).csv(files)
+        out = out.unionByName(
+            df.select(
+                _file_name_column().alias("file_name"),
+                *[(F.col(f"_{names.index(c.lower())}") if c.lower() in names else F.lit(None).cast("string")).alias(c) for c in fields],
+            )
         )
-        out = df if out is None else out.unionByName(df)
-    if out is None:
-        schema = T.StructType([T.StructField("file_name", T.StringType())] + [T.StructField(c, T.StringType()) for c in fields])
-        out = spark.createDataFrame([], schema)
     return out
 
 
-# Each date's lines are spread over this many writers (and files).
-WRITERS_PER_DATE = 8
-
-
-def sink_daily_csv(lines: DataFrame, path: str, writers_per_date: int = WRITERS_PER_DATE) -> None:
+def sink_daily_csv(lines: DataFrame, path: str) -> None:
     """Write text lines as header-carrying CSV files in one folder per ``reference_date``.
 
-    Rows are hash-partitioned by date and a salt of the payment key, so a
-    date holding a large share of all lines is written by several tasks,
-    and each date's folder holds at most ``writers_per_date`` files.
+    Rows are gathered by date first; adaptive execution splits large dates
+    among several tasks and merges small ones, so the number of files follows
+    the size of each date.
     """
-    salt = F.pmod(F.xxhash64("transaction_id", "processor_reference"), F.lit(writers_per_date))
     (
-        lines.repartition("reference_date", salt)
+        lines.hint("rebalance", F.col("reference_date"))
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")

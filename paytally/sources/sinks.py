@@ -20,12 +20,22 @@ def sink_parquet(df: DataFrame, path: str, schema: StructType | None = None, par
     """Replace a table with ``df`` (coerced to ``schema`` when given)."""
     if schema is not None:
         df = df.to(schema)
-    w = df.write.mode("overwrite").option("compression", "snappy")
+    if partition_by:
+        df = clustered(df, partition_by)
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
 
 
+def clustered(df: DataFrame, part_col: str) -> DataFrame:
+    """``df`` gathered by partition value, so each value gets few files of a good size.
+
+    Adaptive execution splits values with much data among tasks and merges small ones.
+    """
+    return df.hint("rebalance", F.col(part_col))
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -42,7 +52,7 @@ def replace_partitions(
     so no stale rows survive.  Returns the values that had rows.
     """
     obs = Observation(f"written_{part_col}")
-    observed = df.observe(obs, F.collect_set(part_col).alias("parts"))
+    observed = clustered(df, part_col).observe(obs, F.collect_set(part_col).alias("parts"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -30,7 +30,8 @@ def _first_insert_filter(delay_us: int):
             else:
                 keep.append(us > first + delay_us)
         state.update((int(first),))
-        state.setTimeoutTimestamp(int(first // 1000 + delay_us // 1000))
+        # A late row can bring state back after its time; a timeout must lie beyond the watermark.
+        state.setTimeoutTimestamp(max(int(first + delay_us) // 1000, state.getCurrentWatermarkMs() + 1))
         out = pdf[keep]
         yield out[["id", "transaction_id", "Op", "status", "_timestamp"]]
 

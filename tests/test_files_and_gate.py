@@ -101,7 +101,7 @@ def test_audit_trail_numbering_and_append_only(spark, inputs, scratch_dir):
     from paytally.plans import audit, publish
 
     trail = audit.compliance_audit_trail(inputs)
-    ev = audit.audit_events(inputs)
+    ev = audit.with_run_status(audit.audit_events(inputs), inputs.runs_current)
     w = Window.partitionBy("transaction_id").orderBy(F.col("event_time").asc_nulls_last(), "event_type", "source", "detail")
     brute = ev.select("transaction_id", F.row_number().over(w).cast("int").alias("seq"), *audit.TRAIL_COLUMNS[1:])
     assert _ms(trail) == _ms(brute)
@@ -109,7 +109,7 @@ def test_audit_trail_numbering_and_append_only(spark, inputs, scratch_dir):
     first = publish.append_audit_events(inputs, path)
     assert first == ev.count()
     assert publish.append_audit_events(inputs, path) == 0
-    assert _ms(publish.read_audit_trail(spark, path)) == _ms(brute)
+    assert _ms(publish.read_audit_trail(inputs, path)) == _ms(brute)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
