@@ -10,7 +10,7 @@ bits.  The search runs in these steps:
 3. The registers estimate each pair's similarity, corrected for registers that agree by
    accident.  Pairs within reach of the threshold are confirmed on their full sets.
 4. Confirmed links give components.  Members of one bucket that are still apart are compared with
-   each other as well, in blocks, so no link is lost because it avoids the bucket's smallest document.
+   each other as well, on their full sets and in blocks, so no link is lost because it avoids the bucket's smallest document.
 
 At the threshold of 0.75 a pair shares no band with a probability of about five in a million.
 """
@@ -36,7 +36,7 @@ MANTISSA_BITS = 10
 VALUE_BITS = 45  # of a 52-bit hash, 7 choose the register
 # A pair is confirmed on full sets if its estimate is within this many standard deviations.
 REACH = 5.0
-BLOCK = 512
+BLOCK = 256
 _REGISTER_BYTES = 2 * REGISTERS
 
 
@@ -151,35 +151,42 @@ def _confirmed_pairs(similarity_pct: int):
     return rows
 
 
-def _pairs_in_block(similarity: float):
-    """Likely pairs of one block pair of one bucket that lie in different components."""
+def _links_in_block(similarity: float):
+    """Links between components that a block pair of one bucket shows, one for each two that join.
+
+    Candidates by sketch are confirmed on their full sets right here, so no pair leaves the task
+    unless it is a link.
+    """
+    pct = round(100 * similarity)
+
+    def side(table: pa.Table, block: str) -> tuple:
+        table = table.filter(pc.equal(table["block"], table[block])).combine_chunks()
+        keys, sizes = _shingles(pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string()))
+        hashes = keys & np.uint64((1 << 52) - 1)
+        columns = (table[c].to_numpy() for c in ("doc_id", "component"))
+        return *(c.copy() for c in columns), _as_matrix(table["sketch"]), hashes, sizes, np.cumsum(sizes) - sizes
 
     def rows(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        left = table.filter(pc.equal(table["block"], table["low"]))
-        right = table.filter(pc.equal(table["block"], table["high"]))
-        sides = []
-        for t in (left, right):
-            sides.append(
-                (
-                    t["doc_id"].to_numpy(),
-                    t["component"].to_numpy(),
-                    t["n_shingles"].to_numpy(),
-                    np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS),
-                )
-            )
-        (ids, group, size, sketch), (ids2, group2, size2, sketch2) = sides
-        first, second = [], []
+        ids, group, sketch, hashes, sizes, starts = side(table, "low")
+        ids2, group2, sketch2, hashes2, sizes2, starts2 = side(table, "high")
+        links = []
         for i in range(len(ids)):
-            apart = np.nonzero((group2 != group[i]) & (np.minimum(size2, size[i]) >= similarity * np.maximum(size2, size[i]) - 1e-6))[0]
-            if len(apart):
-                agree = (sketch2[apart] == sketch[i]).sum(1)
-                hit = apart[_estimate(agree, size2[apart], size[i]) >= _least_estimate(similarity)]
-                first.append(np.minimum(ids2[hit], ids[i]))
-                second.append(np.maximum(ids2[hit], ids[i]))
-        none = [np.zeros(0, np.int64)]
-        found = np.unique(np.stack([np.concatenate(first + none), np.concatenate(second + none)], 1), axis=0)
-        return pa.table({"a": found[:, 1], "b": found[:, 0]})
+            apart = (group2 != group[i]) & (np.minimum(sizes2, sizes[i]) >= similarity * np.maximum(sizes2, sizes[i]) - 1e-6)
+            near = np.nonzero(apart)[0]
+            near = near[_estimate((sketch2[near] == sketch[i]).sum(1), sizes2[near], sizes[i]) >= _least_estimate(similarity)]
+            if not len(near):
+                continue
+            own, n = hashes[starts[i] : starts[i] + sizes[i]], sizes2[near]
+            begin = np.cumsum(n) - n
+            theirs = hashes2[np.arange(n.sum()) + np.repeat(starts2[near] - begin, n)]
+            same = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.add.reduceat(same, begin, dtype=np.int64)
+            linked = near[100 * common >= pct * (n + sizes[i] - common)]
+            joined, first = np.unique(group2[linked], return_index=True)
+            links += [(max(ids[i], other), min(ids[i], other)) for other in ids2[linked[first]].tolist()]
+            group[np.isin(group, joined)] = group[i]
+            group2[np.isin(group2, joined)] = group[i]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
     return rows
 
@@ -241,13 +248,15 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     dealt = (
         labelled.join(apart, "bucket")
         .withColumn("block", F.expr("pmod(xxhash64(doc_id, bucket), blocks)"))
-        .join(single, "doc_id")
+        .join(single.select("doc_id", "sketch"), "doc_id")
+        .join(texts, "doc_id")
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other", "blocks")
     )
-    rest = dealt.groupBy("bucket", "low", "high").applyInArrow(_pairs_in_block(similarity), "a long, b long").distinct()
-    more = stored(_confirmed(rest, texts, similarity), "links")
+    more = stored(
+        dealt.groupBy("bucket", "low", "high").applyInArrow(_links_in_block(similarity), "a long, b long").distinct(), "links"
+    )
     groups = connected_components(links.unionByName(more))
 
     same = full.select("doc_id", "digest").join(folded, "digest").select("doc_id", "same").distinct()
