@@ -67,32 +67,46 @@ def replace_partitions(
     unexpected = present - values
     if unexpected:
         raise ValueError(f"rows outside the partitions being replaced: {sorted(unexpected)[:5]}")
-    empty_schema = StructType([f for f in df.schema.fields if f.name != part_col])
-    spark = df.sparkSession
-    for v in sorted(values - present):
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{part_col}={v.isoformat()}")
+    _empty_partitions(df, path, part_col, values - present)
     return present
 
 
+def _empty_partitions(df: DataFrame, path: str, part_col: str, values: set[dt.date]) -> None:
+    """Leave each of these partitions stored, without rows."""
+    spark = df.sparkSession
+    stored = stored_partitions(spark, path, part_col)
+    fields = [f for f in df.schema.fields if f.name != part_col]
+    nothing = spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    fs, root = _file_system(spark, path)
+    for v in sorted(values):
+        folder = f"{part_col}={v.isoformat()}"
+        if v in stored:
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+        else:
+            fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, folder))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a date-partitioned table with its declared schema (partition column included)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def stored_partitions(spark: SparkSession, path: str, part_col: str) -> set[dt.date]:
     """Partition values present in a stored table (from the folder listing)."""
-    if not path_exists(spark, path):
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
         return set()
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = set()
     prefix = f"{part_col}="
     for st in fs.listStatus(p):

@@ -15,6 +15,7 @@ from paytally.streaming import settlements as line_streams
 from paytally.streaming.replays import dedup_replays_stream
 from paytally.streaming.sources import file_stream, run_available
 from tests.oracle import rows_of
+from tests.tables import line, tid
 
 
 @pytest.fixture()
@@ -55,6 +56,28 @@ def test_settlement_stream_equals_batch_after_restart_and_resend(spark, inputs,
     assert _ms(store.read_quarantine()) == _ms(ingest.settlement_quarantine(inputs))
 
 
+def _streamed_lines(spark, landing, root, **limits):
+    store = line_streams.SettlementStore(spark, root)
+    source = file_stream(spark, landing, SETTLEMENT_LINES, **limits)
+    run_available(line_streams.stream_settlement_ingest(source, store, f"{root}/_cp"))
+    return sorted((r["transaction_id"], str(r["amount"]), r["line_count"]) for r in store.read_lines().collect())
+
+
+def test_file_split_over_micro_batches_keeps_all_its_lines(spark, scratch_dir):
+    # Made-up lines of one day's file, written in four parts.
+    rows = spark.createDataFrame([line(n, "2026-03-15", "5.00") for n in range(40)], SETTLEMENT_LINES)
+    rows.repartition(4).write.parquet(f"{scratch_dir}/landing")
+    got = _streamed_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/lines", max_files_per_trigger=1)
+    assert got == [(tid(n), "5.00", 1) for n in range(40)]
+
+
+def test_corrected_file_replaces_the_first_one_in_the_same_micro_batch(spark, scratch_dir):
+    # Made-up lines: the second delivery corrects an amount and drops a line.
+    for rows in ([line(1, "2026-03-15", "5.00"), line(2, "2026-03-15", "6.00")], [line(1, "2026-03-15", "7.00")]):
+        spark.createDataFrame(rows, SETTLEMENT_LINES).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    assert _streamed_lines(spark, f"{scratch_dir}/landing", f"{scratch_dir}/lines") == [(tid(1), "7.00", 1)]
+
+
 def test_reconcile_arrivals_equals_backfill_in_any_order(spark, inputs, scratch_dir):
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/rec"
     names = _file_names(inputs)
@@ -97,7 +120,7 @@ def test_merchant_upsert_equals_dimension(spark, inputs, scratch_dir):
 
 
 def test_dedup_replays_keeps_one_near_insert(spark, scratch_dir):
-    from tests.tables import tid, txn, write_tables
+    from tests.tables import txn, write_tables
 
     base = txn(1, "2025-03-14T10:00:00+00:00", 10.0)
     rows = [
