@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.plans import approx, audit, daily, exceptions, exports, ingest, marts, merchants, profiles, quality
-from paytally.plans import publish, recorded, runs, synth
-from paytally.plans.context import Inputs
+from paytally.plans import approx, audit, daily, exceptions, exports, ingest, investigations, marts, merchants
+from paytally.plans import nightly, profiles, publish, quality, recorded, runs, synth
+from paytally.plans.context import CsvInputs, Inputs
 from paytally.schemas import MERCHANT_LOG, SETTLEMENT_LINES, TXN_LOG
 from paytally.session import new_store
 from paytally.sources.tables import table_path
@@ -495,6 +495,30 @@ def conform_processor_feed(spark, base_dir, feed: DataFrame | None = None, mappi
     return exports.conform_processor_feed(raw, mapping)
 
 
+# -- investigations and the nightly job -----------------------------------------
+
+
+def data_outage_trace(spark, base_dir):
+    return investigations.data_outage_trace(_inputs(spark, base_dir))
+
+
+def internal_volume_restatement(spark, base_dir):
+    return investigations.internal_volume_restatement(_inputs(spark, base_dir))
+
+
+def merchant_dispute_watchlist(spark, base_dir):
+    return investigations.merchant_dispute_watchlist(_inputs(spark, base_dir))
+
+
+def discrepancy_rise_drivers(spark, base_dir):
+    return investigations.discrepancy_rise_drivers(_inputs(spark, base_dir))
+
+
+def gated_daily_publication(spark, base_dir, csv_folder: str, store: str):
+    """Publish the dates whose CSV file ties with its run into the lasting folder ``store``."""
+    return nightly.publish_nightly(CsvInputs(spark, base_dir, csv_folder), store)
+
+
 # -- further operations views ------------------------------------------------
 
 

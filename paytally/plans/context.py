@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paytally.operators import reconcile, validate
 from paytally.schemas import LEDGER_COLUMNS
 from paytally.session import prepare
+from paytally.sources.csv_files import scan_settlement_csv
 from paytally.sources.tables import scan_table, scan_txn_batches
 
 
@@ -142,6 +143,17 @@ class Inputs:
         return merchant_history(self.merchant_log_typed)
 
 
+class CsvInputs(Inputs):
+    """Inputs whose file lines come from a folder of the processor's CSV files."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, csv_folder: str):
+        super().__init__(spark, base_dir)
+        self.csv_folder = csv_folder
+
+    @cached_property
+    def settlement_lines(self) -> DataFrame:
+        return scan_settlement_csv(self.spark, self.csv_folder)
+
 
 class PublishedInputs(Inputs):
     """Inputs whose typed payments and lines come from published tables.

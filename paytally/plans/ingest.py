@@ -24,7 +24,7 @@ PAYMENT_COLUMNS = [
 
 # Deterministic order among changes of one id at the same instant and
 # operation (copies of one row, by the extract's promise).
-_TIEBREAK = ["updated_at", "status", "amount", "merchant_id", "currency", "payment_method"]
+CHANGE_TIEBREAK = ["updated_at", "status", "amount", "merchant_id", "currency", "payment_method"]
 
 
 def reduce_internal(valid_log: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def reduce_internal(valid_log: DataFrame) -> DataFrame:
     the lowest id is kept and ``replay_count`` counts the others.  Neither the
     batch holding a row nor row order changes the outcome.
     """
-    current = cdc_current_state(valid_log, ["id"], ts="_ts", op="Op", tiebreak=_TIEBREAK)
+    current = cdc_current_state(valid_log, ["id"], ts="_ts", op="Op", tiebreak=CHANGE_TIEBREAK)
     kept = current.select(*[c for c in PAYMENT_COLUMNS if c != "replay_count"])
     return cdc_dedup_replays(kept).select(*PAYMENT_COLUMNS)
 

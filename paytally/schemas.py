@@ -73,6 +73,20 @@ RECON_RESULTS = T.StructType(
     ]
 )
 
+# Verdicts of runs that the service has archived.
+RESULTS_ARCHIVE = T.StructType(
+    [
+        T.StructField("id", L),
+        T.StructField("reference_date", S),
+        T.StructField("transaction_id", S),
+        T.StructField("merchant_id", S),
+        T.StructField("category", S),
+        T.StructField("internal_amount", D),
+        T.StructField("processor_amount", D),
+        T.StructField("difference", D),
+    ]
+)
+
 MERCHANT_LOG = T.StructType(
     [
         T.StructField("id", L),
@@ -95,6 +109,7 @@ RAW_SCHEMAS = {
     "recon_runs": RECON_RUNS,
     "recon_results": RECON_RESULTS,
     "merchant_log": MERCHANT_LOG,
+    "results_archive": RESULTS_ARCHIVE,
 }
 
 # Enumerations.
