@@ -1,21 +1,24 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The next token is predicted in two factors: first its class, then the token within the class.  The
-classes are the most frequent tokens, each alone, and word endings for all others.  A softmax over
-hashed features of the context gives the class; smoothed counts give the token.
+Every token is predicted from the tokens just before it.  Its features are the last token, the last
+two in order, and the second and third last alone (skip features).
 
-The context of a stretch of 16 tokens is the stretch before it, as pairs of neighbours (n-grams)
-and single tokens at any distance (skip features).  One softmax thus serves 16 tokens.
+Tokens are the leaves of a Huffman tree: frequent ones each alone, all others by word ending.  At
+every node on the way to a token a logistic model over the features says which branch follows.  A
+weight belongs to a node and a feature together, and lies in a hashed table that grows with the
+training texts.  Without any learned weight the tree gives each leaf its share in training.  Within
+a shared leaf smoothed counts give the token.
 
-Token counts cover all training texts.  The softmax is trained by distributed gradient updates:
-in each round every task improves a copy of the weights on its own share of the texts, and the
-changes are averaged in a tree.  Each training text is used in one round.
+Token counts cover all training texts.  The weights are trained by distributed gradient updates: in
+each round every task improves a copy on its own share of the texts, and the changes are averaged,
+each weight by how much the tasks have learned about it.  Each training text is used in one round.
 
 Counts of the most frequent tokens travel to all tasks; those of all others are joined.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,31 +32,70 @@ from paytally.llm.storage import stored
 from paytally.llm.words import hash_words, mix, slices
 
 END = np.uint64(0x656E64)  # stands for the end of a text
-OWN_CLASSES = 32
-CLASSES = 96
-FEATURE_BITS = 10
-STRETCH = 16
-BATCH = 128  # stretches in a gradient step
+OWN_LEAVES = 1 << 15
+LEAST_COUNT = 16  # of a token with a leaf of its own
+SHARED_LEAVES = 256
+LEAST_BITS, MOST_BITS = 22, 24  # of the table of weights; 16 to 64 MB
+BLOCK_BITS = 6  # weights are averaged in so many blocks, as a power of 2
+TASK_TOKENS = 4_000_000
+BATCH = 1024  # tokens in a gradient step
+
+
+@dataclass
+class Tree:
+    """The way to each leaf: ``sizes`` steps from ``starts`` on in the arrays of steps."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    nodes: np.ndarray  # hash of the node at each step
+    signs: np.ndarray  # the branch taken there, 1 or -1
+    priors: np.ndarray  # log odds of that branch in training
+
+
+def huffman_tree(weights: np.ndarray) -> Tree:
+    """The tree over leaves of these weights; there must be two or more."""
+    count = len(weights)
+    heap = [(w, i) for i, w in enumerate(weights.tolist())]
+    heapq.heapify(heap)
+    parent, odds, sign = [0] * (2 * count - 1), [0.0] * (2 * count - 1), [1] * (2 * count - 1)
+    for node in range(count, 2 * count - 1):
+        (small, one), (large, two) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[one] = parent[two] = node
+        odds[two] = float(np.log(large / small))
+        odds[one], sign[one] = -odds[two], -1
+        heapq.heappush(heap, (small + large, node))
+    steps, sizes = [], []
+    for leaf in range(count):
+        before, at = len(steps), leaf
+        while at != 2 * count - 2:
+            steps.append(at)
+            at = parent[at]
+        sizes.append(len(steps) - before)
+    steps, sizes = np.array(steps), np.array(sizes)
+    nodes = mix(np.array(parent, np.uint64) + np.uint64(1)) >> np.uint64(64 - MOST_BITS)
+    return Tree(
+        np.cumsum(sizes) - sizes, sizes, nodes.astype(np.int64)[steps], np.array(sign, np.float32)[steps], np.array(odds, np.float32)[steps]
+    )
 
 
 @dataclass
 class Vocabulary:
-    """What is known of tokens everywhere: their classes, and the counts of frequent ones."""
+    """What is known of tokens everywhere: their leaves, and the counts of frequent ones."""
 
-    own: np.ndarray  # sorted hashes of tokens that are a class of their own
-    own_class: np.ndarray
-    tail_class: np.ndarray  # class by the last two bytes
-    log_room: np.ndarray  # log10 of the smoothed count of each shared class
+    own: np.ndarray  # sorted hashes of tokens that are a leaf of their own
+    tail_leaf: np.ndarray  # leaf by the last two bytes
+    log_room: np.ndarray  # log10 of the smoothed count of each leaf
+    tree: Tree
     frequent: np.ndarray  # sorted hashes
     frequent_counts: np.ndarray
     total: int
     distinct: int
 
-    def classes(self, tokens: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token, and whether it is alone there."""
+    def leaves(self, tokens: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaf of each token, and whether it is alone there."""
         at = np.minimum(np.searchsorted(self.own, tokens), len(self.own) - 1)
         alone = self.own[at] == tokens
-        return np.where(alone, self.own_class[at], self.tail_class[tails]), alone
+        return np.where(alone, at, self.tail_leaf[tails]), alone
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,123 +121,131 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 def read_vocabulary(counts: DataFrame, most_frequent: int = 1_000_000) -> Vocabulary:
     """Collect the bounded parts of the counts: totals per word ending and the ``most_frequent`` tokens."""
-    top = counts.orderBy(F.desc("n"), "token").limit(most_frequent).select("token", "n").toArrow()
-    token, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    is_end = F.col("token") == int(END)
+    top = counts.orderBy(F.desc(is_end), F.desc("n"), "token").limit(most_frequent).toArrow()
+    token, n, tail = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy(), top["tail"].to_numpy()
     tails = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toArrow().to_pandas()
-    own = np.unique(np.append(token[: OWN_CLASSES - 1], END))
-    shared = CLASSES - OWN_CLASSES
-    tail_class = np.full(65536, CLASSES - 1, np.int64)
-    ranked = tails.sort_values(["n", "tail"], ascending=[False, True])["tail"].to_numpy()
-    tail_class[ranked] = OWN_CLASSES + np.minimum(np.arange(len(ranked)), shared - 1)
     if not len(token):
-        token, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        token, n, tail = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int32)
+    alone = np.nonzero((n >= LEAST_COUNT) | (token == END))[0][:OWN_LEAVES]
+    alone = alone[np.argsort(token[alone])]
+    room = np.zeros(65536)
+    room[tails["tail"].to_numpy()] = (tails["n"] + 0.5 * tails["distinct"]).to_numpy(float)
+    np.add.at(room, tail[alone], -(n[alone] + 0.5))
+    room = np.maximum(room, 0)
+    tail_leaf = np.empty(65536, np.int64)
+    tail_leaf[np.argsort(-room, kind="stable")] = len(alone) + np.minimum(np.arange(65536), SHARED_LEAVES - 1)
+    weights = np.append(n[alone] + 0.5, np.full(SHARED_LEAVES, 0.5))
+    np.add.at(weights, tail_leaf, room)
     order = np.argsort(token)
-    out = Vocabulary(
-        own, np.arange(len(own)), tail_class, np.zeros(CLASSES), token[order], n[order], int(tails["n"].sum()), int(tails["distinct"].sum())
+    return Vocabulary(
+        token[alone], tail_leaf, np.log10(weights), huffman_tree(weights), token[order], n[order], int(tails["n"].sum()), int(tails["distinct"].sum())
     )
-    room = np.full(CLASSES, 0.5)
-    np.add.at(room, tail_class[tails["tail"].to_numpy()], (tails["n"] + 0.5 * tails["distinct"]).to_numpy(float))
-    alone = counts.filter(F.col("token").isin(own.view(np.int64).tolist())).toArrow()
-    np.add.at(room, tail_class[alone["tail"].to_numpy()], -(alone["n"].to_numpy() + 0.5))
-    out.log_room = np.log10(np.maximum(room, 0.5))
-    return out
 
 
-def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretch each token lies in, and the hashed features of the stretch before each one.
-
-    Feature 0 stands for none.
-    """
-    sizes = np.diff(bounds)
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], sizes)
-    stretches = -(-sizes // STRETCH)
-    stretch = np.repeat(np.cumsum(stretches) - stretches, sizes) + place // STRETCH
-    features = np.zeros((int(stretches.sum()), 2 * STRETCH), np.int32)
-    row = np.minimum(stretch + 1, len(features) - 1)
-    inner = place // STRETCH + 1 < np.repeat(stretches, sizes)
+def _features(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The hashed features of each token's context; what lies before its text counts as one more token."""
+    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     single = mix(tokens)
-    pair = mix(single[1:] + tokens[:-1] * np.uint64(3))
-    features[row[inner], (place % STRETCH)[inner]] = _slot(single)[inner]
-    joined = np.nonzero(inner[1:] & (place[1:] > 0))[0]
-    features[row[joined + 1], STRETCH + (place % STRETCH)[joined + 1]] = _slot(pair)[joined]
-    return stretch, features
-
-
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) % ((1 << FEATURE_BITS) - 1) + 1
+    last = []
+    for back in (1, 2, 3):
+        found = np.zeros(len(tokens), np.uint64)
+        found[back:] = np.where(place[back:] >= back, single[:-back], np.uint64(0))
+        last.append(mix(found + np.uint64(back)))
+    pair = mix(last[0] * np.uint64(3) + last[1])
+    return [(f >> np.uint64(64 - MOST_BITS)).astype(np.int64) for f in (last[0], pair, last[1], last[2])]
 
 
-def _class_logs(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural log of each class's probability, given the features counted in each context."""
-    scores = counts @ weights
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return scores
+def _steps(tree: Tree, leaves: np.ndarray, features: list[np.ndarray], mask: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """All steps to the leaves: whose they are, their weights' places by feature, their signs and priors."""
+    sizes = tree.sizes[leaves]
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(leaves)), sizes)
+    at = np.arange(len(owner)) + (tree.starts[leaves] - ends + sizes).take(owner)
+    nodes = tree.nodes.take(at)
+    return owner, [(f.take(owner) + nodes) & mask for f in features], tree.signs.take(at), tree.priors.take(at)
 
 
-def _counted(features: np.ndarray) -> np.ndarray:
-    """Features as a matrix of counts, with a 1 for the bias in place of feature 0."""
-    width = 1 << FEATURE_BITS
-    cells = np.arange(len(features))[:, None] * width + features
-    counts = np.bincount(cells.ravel(), minlength=len(features) * width).reshape(-1, width).astype(np.float32)
-    counts[:, 0] = 1
-    return counts
+def _margins(weights: np.ndarray, places: list[np.ndarray], signs: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """Log odds of the branches taken."""
+    total = weights.take(places[0])
+    for place in places[1:]:
+        total += weights.take(place)
+    return total * signs + priors
 
 
 def _trained(weights: np.ndarray, vocabulary: Vocabulary, rate: float):
-    """Gradient steps over the texts of one task; gives the change of the weights, times the tokens seen."""
+    """Gradient steps over the texts of one task; gives the changes of the weights and their sums of squared slopes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, seen = weights.copy(), np.full(weights.shape, 1.0, np.float32), 0
+        own, first, seen = weights.copy(), 1 + (weights / np.float32(rate)) ** 2, False
+        squares = first.copy()
         for batch in batches:
             for a, b in slices(batch.column(0), most_bytes=1_000_000):
                 tokens, tails, bounds = _tokens(batch.column(0)[a:b])
-                stretch, features = _contexts(tokens, bounds)
-                target = vocabulary.classes(tokens, tails)[0]
-                found = np.bincount(stretch * CLASSES + target, minlength=len(features) * CLASSES)
-                found = found.reshape(-1, CLASSES).astype(np.float32)
-                for at in range(0, len(features), BATCH):
-                    counts, wanted = _counted(features[at : at + BATCH]), found[at : at + BATCH]
-                    slope = np.exp(_class_logs(own, counts)) * wanted.sum(1, keepdims=True) - wanted
-                    step = counts.T @ slope
-                    squares += step * step
-                    own -= rate * step / np.sqrt(squares)
-                seen += len(tokens)
+                features, leaves = _features(tokens, bounds), vocabulary.leaves(tokens, tails)[0]
+                for at in range(0, len(tokens), BATCH):
+                    part = slice(at, at + BATCH)
+                    _, places, signs, priors = _steps(vocabulary.tree, leaves[part], [f[part] for f in features], len(weights) - 1)
+                    slope = signs / (1 + np.exp(np.minimum(_margins(own, places, signs, priors), 80)))
+                    square = slope * slope
+                    slope *= np.float32(rate)
+                    for place in places:
+                        np.add.at(squares, place, square)
+                        np.add.at(own, place, slope / np.sqrt(squares.take(place)))
+                seen = True
         if seen:
-            yield pa.record_batch({"seen": [seen], "change": [((own - weights) * np.float32(seen)).tobytes()]})
+            change, squares = (own - weights).astype(np.float16), np.sqrt(squares - first).astype(np.float16)
+            size = len(weights) >> BLOCK_BITS
+            for block in range(1 << BLOCK_BITS):
+                part = slice(block * size, (block + 1) * size)
+                yield pa.record_batch({"block": [block], "change": [change[part].tobytes()], "learned": [squares[part].tobytes()]})
 
     return rows
 
 
-def first_weights(vocabulary: Vocabulary) -> np.ndarray:
-    """Weights that give each class its share in training, whatever the context."""
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
-    at = np.minimum(np.searchsorted(vocabulary.frequent, vocabulary.own), len(vocabulary.frequent) - 1)
-    sizes = 10**vocabulary.log_room
-    sizes[: len(at)] = np.where(vocabulary.frequent[at] == vocabulary.own, vocabulary.frequent_counts[at], 0) + 0.5
-    weights[0] = np.log(sizes / sizes.sum())
-    return weights
-
-
-def train_classes(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
-    """Weights of the class softmax, a row per hashed feature; row 0 is the bias.
-
-    ``texts`` has ``text`` and ``share``, a number that deals texts to rounds.
-    """
-    weights = first_weights(vocabulary)
+def _averaged(rows: Iterator[tuple[int, tuple[bytes, bytes]]]) -> Iterator[tuple[int, bytes]]:
+    """The mean change of each block of weights, each weight by its squared slopes in the tasks."""
+    sums: dict[int, list[np.ndarray]] = {}
+    for block, (change, learned) in rows:
+        share = np.frombuffer(learned, np.float16).astype(np.float32) ** 2
+        change = np.frombuffer(change, np.float16) * share
+        if block in sums:
+            sums[block][0] += change
+            sums[block][1] += share
+        else:
+            sums[block] = [change, share]
+    for block, (change, share) in sums.items():
+        yield block, (change / np.maximum(share, np.float32(1e-9))).tobytes()
+
+
+def train_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float = 0.1) -> np.ndarray:
+    """The hashed table of weights; ``texts`` has ``text`` and ``share``, a number that deals texts to rounds."""
+    context = texts.sparkSession.sparkContext
+    bits = min(MOST_BITS, max(LEAST_BITS, vocabulary.total.bit_length() - 2))
+    tasks = max(context.defaultParallelism, vocabulary.total // rounds // TASK_TOKENS)
+    weights = np.zeros(1 << bits, np.float32)
     for turn in range(rounds):
-        part = texts.filter(F.pmod("share", F.lit(rounds)) == turn).select("text")
-        changes = part.mapInArrow(_trained(weights, vocabulary, rate), "seen long, change binary").rdd.map(
-            lambda row: (row["seen"], np.frombuffer(row["change"], np.float32))
-        )
-        seen, change = changes.treeAggregate((0, np.zeros(1, np.float32)), _added, _added, depth=2)
-        if seen:
-            weights = weights + (change / seen).reshape(weights.shape)
+        part = texts.filter(F.pmod("share", F.lit(rounds)) == turn).select("text").coalesce(tasks)
+        changes = part.mapInArrow(_trained(weights, vocabulary, rate), "block long, change binary, learned binary").rdd
+        changes = changes.map(lambda row: (row["block"], (bytes(row["change"]), bytes(row["learned"]))))
+        found = changes.partitionBy(min(1 << BLOCK_BITS, context.defaultParallelism)).mapPartitions(_averaged).collect()
+        weights = weights.copy()
+        for block, change in found:
+            weights.reshape(1 << BLOCK_BITS, -1)[block] += np.frombuffer(change, np.float32)
     return weights
 
 
-def _added(one: tuple, two: tuple) -> tuple:
-    return one[0] + two[0], one[1] + two[1]
+def _path_logs(weights: np.ndarray, tree: Tree, leaves: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+    """Natural log of each leaf's probability in its context."""
+    logs = np.zeros(len(leaves))
+    for at in range(0, len(leaves), BATCH):
+        part = slice(at, at + BATCH)
+        owner, places, signs, priors = _steps(tree, leaves[part], [f[part] for f in features], len(weights) - 1)
+        margins = _margins(weights, places, signs, priors)
+        each = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        logs[part] = np.bincount(owner, each, minlength=len(logs[part]))
+    return logs
 
 
 def _score_rows(weights: np.ndarray, vocabulary: Vocabulary):
@@ -207,14 +257,12 @@ def _score_rows(weights: np.ndarray, vocabulary: Vocabulary):
             for a, b in slices(batch.column(1), most_bytes=1_000_000):
                 tokens, tails, bounds = _tokens(batch.column(1)[a:b])
                 owner = np.repeat(np.arange(b - a), np.diff(bounds))
-                stretch, features = _contexts(tokens, bounds)
-                target, alone = vocabulary.classes(tokens, tails)
-                by_class = np.concatenate([_class_logs(weights, _counted(features[i : i + BATCH])) for i in range(0, len(features), BATCH)])
-                logs = by_class[stretch, target].astype(np.float64) / np.log(10)
+                leaves, alone = vocabulary.leaves(tokens, tails)
+                logs = _path_logs(weights, vocabulary.tree, leaves, _features(tokens, bounds)) / np.log(10)
                 at = np.minimum(np.searchsorted(vocabulary.frequent, tokens), len(vocabulary.frequent) - 1)
                 common = vocabulary.frequent[at] == tokens
                 plain = np.where(common, np.log10(vocabulary.frequent_counts[at] + 0.5), 0)
-                logs -= np.where(alone, np.where(common, plain, 0), vocabulary.log_room[target])
+                logs -= np.where(alone, np.where(common, plain, 0), vocabulary.log_room[leaves])
                 rare = np.nonzero(~common)[0]
                 rare = rare[np.lexsort((tokens[rare], owner[rare]))]
                 new = np.append(True, (tokens[rare][1:] != tokens[rare][:-1]) | (owner[rare][1:] != owner[rare][:-1]))[: len(rare)]
@@ -240,7 +288,7 @@ def _score_rows(weights: np.ndarray, vocabulary: Vocabulary):
     return rows
 
 
-def score_texts(documents: DataFrame, training: DataFrame, rounds: int = 2, most_frequent: int = 1_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, rounds: int = 1, most_frequent: int = 1_000_000) -> DataFrame:
     """Score whole texts by a model learned from ``training``.
 
     Both tables have ``doc_id`` and ``text``.  Tokens are words with A-Z in lower case, and one end
@@ -253,7 +301,7 @@ def score_texts(documents: DataFrame, training: DataFrame, rounds: int = 2, most
     """
     counts = stored(token_counts(training), "token-counts")
     vocabulary = read_vocabulary(counts, most_frequent)
-    weights = train_classes(training.select("text", F.xxhash64("doc_id").alias("share")), vocabulary, rounds)
+    weights = train_weights(training.select("text", F.xxhash64("doc_id").alias("share")), vocabulary, rounds)
     rows = documents.select("doc_id", "text").mapInArrow(
         _score_rows(weights, vocabulary),
         "row long, doc_id long, token long, times long, n_tokens long, n_known long, plain double, model double",

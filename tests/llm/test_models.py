@@ -51,3 +51,15 @@ def test_held_out_languages_are_found(spark):
     assert found.filter("lang = lang_pred").count() >= 0.98 * found.count()
     none = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? 34")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in identify_language(none, dictionaries).collect()} == {("und", 0.0)}
+
+
+def test_word_order_counts_even_in_short_texts(spark):
+    """Made-up sentences of eight words in a fixed order, against the same words shuffled."""
+    words = [prose(i, 3).replace(" ", "") for i in range(400)]
+    lines = [words[i : i + 8] for i in range(0, 400, 8)]
+    training = spark.createDataFrame([(i, " ".join(lines[i % 50])) for i in range(2000)], "doc_id long, text string")
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    rows += [(100 + i, " ".join(random.Random(i).sample(line, 8))) for i, line in enumerate(lines)]
+    scores = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), training).collect()}
+    fluent, shuffled = (sum(scores[first + i].score for i in range(50)) for first in (0, 100))
+    assert fluent > shuffled + 50 * 8 * 0.3
