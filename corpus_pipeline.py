@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages that an earlier document already has; a text without any stays as it is."""
+    """Take out passages that an earlier document already has; the rest keeps its layout."""
     left = dedup_substrings(docs, carry=True, keep_layout=True)
     columns = {c: F.col(f"carried.{c}") for c in docs.columns if c not in ("doc_id", "text")}
     columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}

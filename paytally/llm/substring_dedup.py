@@ -16,6 +16,7 @@ third of all documents meets in no single task, and no pairs of documents are fo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -30,6 +31,7 @@ from paytally.llm.words import Words, hash_words, slices, split_words
 
 ANCHOR_WORDS = 5
 _LOW = np.int64(0xFFFFFFFF)
+_WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -148,6 +150,26 @@ def _repeats_within(words: Words, min_words: int) -> np.ndarray:
     return starts[again]
 
 
+def _without(text: str, removed: list[list[int]]) -> str:
+    """``text`` without the words of each range; all else stays as it is.
+
+    Of the white space on both sides of a range the one with more line breaks is left.
+    """
+    raw = text.encode("utf-8", "surrogatepass")
+    words = [m.span() for m in _WORD.finditer(raw)]
+    if removed == [[0, len(words)]]:
+        return ""
+    pieces, at = [], 0
+    for first, end in removed:
+        left = words[first - 1][1] if first else 0
+        right = words[end][0] if end < len(words) else len(raw)
+        before, after = raw[left : words[first][0]], raw[words[end - 1][1] : right]
+        more = end < len(words) and before.count(b"\n") > after.count(b"\n")
+        pieces += [raw[at:left], before if more or not first else after]
+        at = right
+    return b"".join([*pieces, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
 def _kept_rows(min_words: int, keep_layout: bool):
     """The text that is left of each document, and the maximal repeats taken out of it."""
 
@@ -170,16 +192,14 @@ def _kept_rows(min_words: int, keep_layout: bool):
                 removed = np.cumsum(edges[:-1]) > 0
                 kept, repeats, n_removed = [], [], []
                 for text, start, end in zip(part.column("text"), words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-                    own, gone = split_words(text.as_py()), removed[start:end]
-                    n = int(gone.sum())
-                    if n:
-                        turns = np.nonzero(np.diff(np.concatenate([[False], gone, [False]])))[0]
-                        repeats.append([{"start": s, "length": e - s} for s, e in turns.reshape(-1, 2).tolist()])
-                        own = compress(own, (~gone).tolist())
+                    gone = removed[start:end]
+                    turns = np.nonzero(np.diff(np.concatenate([[False], gone, [False]])))[0].reshape(-1, 2).tolist()
+                    repeats.append([{"start": s, "length": e - s} for s, e in turns])
+                    n_removed.append(int(gone.sum()))
+                    if keep_layout:
+                        kept.append(_without(text.as_py(), turns) if turns else text.as_py())
                     else:
-                        repeats.append([])
-                    n_removed.append(n)
-                    kept.append(text.as_py() if keep_layout and not n else b" ".join(own).decode("utf-8", "surrogatepass"))
+                        kept.append(b" ".join(compress(split_words(text.as_py()), (~gone).tolist())).decode("utf-8", "surrogatepass"))
                 columns = {
                     "doc_id": part.column("doc_id"),
                     "n_words": pa.array(words.counts, pa.int64()),
@@ -205,9 +225,9 @@ def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = Fa
     All windows are judged on the given texts, not on what is left of them.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the words left, joined by one
-    space; with ``keep_layout`` a text that loses nothing stays as it is) and ``repeats`` (start and length in words of each maximal repeat taken out).  Other
-    columns are ignored; with ``carry`` they come along in a struct ``carried``, so their names
-    never clash.
+    space; with ``keep_layout`` the text as it is, without the words taken out) and ``repeats`` (start
+    and length in words of each maximal repeat taken out).  Other columns are ignored; with ``carry``
+    they come along in a struct ``carried``, so their names never clash.
 
     A null or blank text has no words and stays empty.  Rows that share a ``doc_id`` count as one
     document and each get a row.  A row without ``doc_id`` loses only what repeats within itself.

@@ -7,7 +7,7 @@ import pytest
 from paytally.llm.components import connected_components
 from paytally.llm.near_duplicates import near_duplicates
 from paytally.llm.substring_dedup import dedup_substrings
-from tests.llm.rows import documents, texts
+from tests.llm.rows import documents, prose, texts
 
 
 def words(text):
@@ -63,3 +63,11 @@ def test_components_of_random_graphs(spark):
             group = {n: low if g == high else g for n, g in group.items()}
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(got) == len(group) and {r.node: r.component for r in got} == group
+
+
+def test_layout_stays_around_removed_passages(spark):
+    again = prose(70, 30)
+    rows = [(1, again), (2, f"def f():\n    return 1\n\n{again}\n\n  last  line\n"), (3, f"one\n\ttwo {again} three\n"), (4, f" {again}\n")]
+    left = dedup_substrings(spark.createDataFrame(rows, "doc_id long, text string"), keep_layout=True)
+    kept = {r.doc_id: r.kept_text for r in left.collect()}
+    assert kept == {1: again, 2: "def f():\n    return 1\n\n  last  line\n", 3: "one\n\ttwo three\n", 4: ""}
