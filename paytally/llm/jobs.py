@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from paytally.llm.balanced_packing import balanced_sequences
 from paytally.llm.best_fit_packing import packed_matrix
+from paytally.llm.centroids import cluster_vectors
 from paytally.llm.decontamination import contaminated_pairs
 from paytally.llm.language_id import identify_language, sample_dictionaries
+from paytally.llm.line_quality import score_lines, train_line_model
 from paytally.llm.maxent import score_texts
 from paytally.llm.near_duplicates import near_duplicates
 from paytally.llm.repetition import repetition_rules
@@ -76,3 +78,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     dictionaries = sample_dictionaries(documents.filter(_fold(4) != 2))
     found = identify_language(documents.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by its lines, learned from four fifths of the labelled ones."""
+    documents = _documents(spark, folder)
+    model = train_line_model(documents, spark.read.parquet(f"{folder}/labels.parquet").filter(_fold(5) != 0))
+    scores = score_lines(documents, model)
+    predicted = F.when(F.col("score") >= 0.3, 1).otherwise(0)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"), "n_lines", "bad_lines")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster and distance, and a digest of the cluster's centroid."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
