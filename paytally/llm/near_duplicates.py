@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.components import connected_components
-from paytally.llm.storage import stored
+from paytally.llm.storage import discard, stored
 from paytally.llm.words import hash_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -234,6 +234,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     involved = together.select("doc_id").distinct()
     texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared-texts")
     links = stored(_confirmed(likely, texts, similarity), "links")
+    discard(likely)
     groups = connected_components(links)
 
     labelled = followers.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -257,7 +258,9 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     more = stored(
         dealt.groupBy("bucket", "low", "high").applyInArrow(_links_in_block(similarity), "a long, b long").distinct(), "links"
     )
+    discard(together, texts)
     groups = connected_components(links.unionByName(more))
+    discard(links, more)
 
     same = full.select("doc_id", "digest").join(folded, "digest").select("doc_id", "same").distinct()
     placed = same.join(groups.withColumnRenamed("node", "same"), "same", "left").select(

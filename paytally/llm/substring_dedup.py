@@ -25,8 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paytally.llm.storage import stored
+from paytally.llm.skew import join_unique
+from paytally.llm.storage import discard, stored
 from paytally.llm.words import Words, hash_words, slices, split_words
 
 ANCHOR_WORDS = 5
@@ -233,49 +235,57 @@ def dedup_substrings(documents: DataFrame, min_words: int = 20, carry: bool = Fa
     document and each get a row.  A row without ``doc_id`` loses only what repeats within itself.
     """
     docs = documents.select("doc_id", "text")
-    seeds = docs.filter(F.col("doc_id").isNotNull()).mapInArrow(
-        _seed_rows(min_words), "seed long, extent long, doc_id long, windows long"
+    seeds = stored(
+        docs.filter(F.col("doc_id").isNotNull()).mapInArrow(_seed_rows(min_words), "seed long, extent long, doc_id long, windows long"),
+        "anchors",
     )
-    shared = (
+    shared = stored(
         seeds.groupBy("seed")
         .agg(
             F.min("doc_id").alias("first_doc"),
             F.max("doc_id").alias("last_doc"),
             F.min("extent").alias("least_extent"),
             F.max("extent").alias("most_extent"),
+            F.count("*").alias("n"),
         )
         .filter("first_doc < last_doc")
-        .select("seed", "first_doc", F.expr("least_extent = most_extent").alias("alike"))
+        .select("seed", "first_doc", F.expr("least_extent = most_extent").alias("alike"), "n"),
+        "shared-anchors",
     )
-    matched = seeds.join(shared, "seed")
-    whole = matched.filter("alike and doc_id > first_doc").select("doc_id", "windows", F.lit(True).alias("again"))
+    matched = stored(join_unique(seeds, shared, ["seed"], "n").drop("seed", "n").filter("not alike or doc_id > first_doc"), "matches")
+    discard(seeds, shared)
+    whole = matched.filter("alike").select("doc_id", "windows", F.lit(True).alias("again"))
     partly = matched.filter("not alike").select("extent", "doc_id", "windows")
-    earliest = partly.groupBy("extent").agg(F.min("doc_id").alias("first_doc"))
-    partly = partly.join(earliest, "extent").select("doc_id", "windows", F.expr("doc_id > first_doc").alias("again"))
+    earliest = partly.groupBy("extent").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    partly = join_unique(partly, earliest, ["extent"], "n").select("doc_id", "windows", F.expr("doc_id > first_doc").alias("again"))
     extended = stored(
         whole.unionByName(partly).groupBy("doc_id").agg(_collected("again", "whole"), _collected("not again", "open")),
         "repeated-extents",
     )
+    discard(matched)
 
-    windows = (
-        docs.join(extended.select("doc_id", "open"), "doc_id", "left")
+    windows = stored(
+        docs.join(extended.select("doc_id", "open").filter("size(open) > 0"), "doc_id")
         .select("doc_id", "text", "open")
-        .mapInArrow(_window_rows(min_words), "window long, doc_id long, windows long")
+        .mapInArrow(_window_rows(min_words), "window long, doc_id long, windows long"),
+        "windows",
     )
     first = (
         windows.groupBy("window")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n"))
         .filter("first_doc < last_doc")
-        .select("window", "first_doc")
+        .select("window", "first_doc", "n")
     )
-    single = (
-        windows.join(first, "window").filter("doc_id > first_doc").groupBy("doc_id").agg(F.collect_list("windows").alias("single"))
+    single = stored(
+        join_unique(windows, first, ["window"], "n").filter("doc_id > first_doc").groupBy("doc_id").agg(F.collect_list("windows").alias("single")),
+        "repeated-windows",
     )
-    schema = "doc_id long, n_words long, n_removed long, kept_text string, repeats array<struct<start: long, length: long>>"
+    discard(windows)
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string, repeats array<struct<start: long, length: long>>")
     if carry:
-        others = [c for c in documents.columns if c not in ("doc_id", "text")]
-        docs = documents.select("doc_id", "text", F.struct(*(others or [F.lit(None).alias("none")])).alias("carried"))
-        schema += f", carried {docs.schema['carried'].dataType.simpleString()}"
+        others = [F.col(f"`{c.replace('`', '``')}`") for c in documents.columns if c not in ("doc_id", "text")]
+        docs = documents.select("doc_id", "text", F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("carried"))
+        schema = schema.add("carried", docs.schema["carried"].dataType)
     return (
         docs.join(extended.select("doc_id", "whole"), "doc_id", "left")
         .join(single, "doc_id", "left")
