@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.balanced_packing import balanced_sequences
@@ -21,20 +21,31 @@ from paytally.session import checkpoint_root
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null, empty and blank texts are too short and go.  Repeated rows are judged alike.
+    """
     return drop_repetitive(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    Texts without words are like no other and stay, as do rows without an id.  Rows that share an id
+    are one document: all stay or all go.
+    """
     copies = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*_all(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages that an earlier document already has; the rest keeps its layout."""
-    left = dedup_substrings(docs, carry=True, keep_layout=True)
-    columns = {c: F.col(f"carried.{c}") for c in docs.columns if c not in ("doc_id", "text")}
+    """Take out passages that an earlier document already has; the rest keeps its layout.
+
+    Documents that lose all their words go.  Null and empty texts stay as they are.  A row without an
+    id loses only what repeats within itself; rows that share an id each lose the same.
+    """
+    left = dedup_substrings(docs, carry=True, keep_layout=True).filter("n_removed = 0 or n_removed < n_words")
+    columns = {c: F.col("carried")[c] for c in docs.columns if c not in ("doc_id", "text")}
     columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -42,15 +53,26 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
+    """Drop documents that hold benchmark items.
+
+    Null and empty texts hold none and stay.  Repeated rows are judged alike.
+    """
     return decontaminate(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences of nearly equal length."""
+    """Tokenize what is left and pack it into training sequences of nearly equal length.
+
+    A null or empty text is packed as its end token alone, a repeated row once more.
+    """
     return balanced_sequences(docs, vocabulary_file())
 
 
+def _all(docs: DataFrame) -> list[Column]:
+    """All columns, whatever their names hold."""
+    return [docs[f"`{c.replace('`', '``')}`"] for c in docs.columns]
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near-duplicates", drop_near_duplicates),
