@@ -23,8 +23,9 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def _letters(text: str) -> bytes:
-    """The words of a text in lower case, without digits and signs."""
-    return _NO_LETTERS.sub(" ", text).strip().lower().encode("utf-8", "surrogatepass")
+    """The words of a text in lower case, without digits and signs; nothing if there is no letter."""
+    words = _NO_LETTERS.sub(" ", text).strip().lower()
+    return words.encode("utf-8", "surrogatepass") if any(map(str.isalpha, words)) else b""  # other numbers also count as word characters
 
 
 def sample_dictionaries(labelled: DataFrame, snippets: int = 400, snippet_chars: int = 300) -> dict[str, bytes]:

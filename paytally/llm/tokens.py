@@ -26,10 +26,7 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The tokenizer of a ``tokenizer.json`` file whose merges have the order of their ids.
-
-    Strings of special tokens inside a text are ordinary text.
-    """
+    """The tokenizer of a ``tokenizer.json`` file whose merges have the order of their ids, for texts without special tokens."""
     with open(vocabulary, encoding="utf-8") as f:
         content = json.load(f)
     special = {t["content"] for t in content.get("added_tokens", [])}
@@ -43,18 +40,23 @@ LONG_SPACE = re.compile(r"\s{10000}")
 
 
 @lru_cache(maxsize=2)
-def _plain_tokenizer(vocabulary: str) -> Tokenizer:
+def _plain_tokenizer(vocabulary: str) -> tuple[Tokenizer, re.Pattern | None]:
+    """The tokenizer as its file describes it, and a pattern of the strings it has special tokens for."""
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, re.compile("|".join(added)) if added else None
 
 
 def encode(text: str | None, vocabulary: str) -> list[int]:
-    """The ids of one whole text; none for a null or empty one."""
+    """The ids of one whole text; none for a null or empty one.
+
+    The string of a special token inside a text becomes that token, as the vocabulary file says.
+    """
     if not text:
         return []
-    if len(text) > 10_000 and LONG_SPACE.search(text):
-        return _plain_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+    plain, special = _plain_tokenizer(vocabulary)
+    if (special and special.search(text)) or (len(text) > 10_000 and LONG_SPACE.search(text)):
+        return plain.encode(text, add_special_tokens=False).ids
     return load_encoding(vocabulary).encode_ordinary(text)
 
 

@@ -15,7 +15,7 @@ from tests.llm.rows import documents, texts
 
 def test_ids_equal_the_plain_tokenizer():
     plain = Tokenizer.from_file(vocabulary_file())
-    plain.encode_special_tokens = True
+    assert encode("x<|endoftext|>", vocabulary_file())[-1] == 50256
     odd = ["<|endoftext|> x", " " * 20_000 + "x", "\n\n \t x  y", "日本語 テキスト", "😀 1234's", "a\x00b", "a" * 5000]
     for text in [t for t in texts().values() if t] + odd:
         assert encode(text, vocabulary_file()) == plain.encode(text, add_special_tokens=False).ids
