@@ -1,24 +1,24 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 Every token is predicted from the tokens just before it.  Its features are the last token, the last
-two in order, and the second and third last alone (skip features).
+two in order, and the second last alone (a skip feature).
 
-Tokens are the leaves of a Huffman tree: frequent ones each alone, all others by word ending.  At
-every node on the way to a token a logistic model over the features says which branch follows.  A
-weight belongs to a node and a feature together, and lies in a hashed table that grows with the
-training texts.  Without any learned weight the tree gives each leaf its share in training.  Within
-a shared leaf smoothed counts give the token.
+The softmax is factored into classes.  Tokens are dealt to 4096 leaves: frequent ones each alone, all
+others by word ending.  16 classes of 16 subclasses of 16 leaves follow the order of word endings, so
+words of like form are close.  At each of the three levels a softmax over 16 branches adds up the
+weights of the features there, starting from the branches' shares in training.  A row of 16 weights
+belongs to a feature and a node together; rows lie in a hashed table that grows with the training
+texts.  Within a shared leaf smoothed counts give the token.
 
-Token counts cover all training texts.  The weights are trained by distributed gradient updates: in
-each round every task improves a copy on its own share of the texts, and the changes are averaged,
-each weight by how much the tasks have learned about it.  Each training text is used in one round.
+Token counts cover all training texts.  The weights are trained by distributed gradient updates: every
+task improves a copy on its own share of the texts and sends only the rows it changed, which are
+averaged by how much each task has learned about them.  Each training text is used once.
 
 Counts of the most frequent tokens travel to all tasks; those of all others are joined.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,60 +32,26 @@ from paytally.llm.storage import stored
 from paytally.llm.words import hash_words, mix, slices
 
 END = np.uint64(0x656E64)  # stands for the end of a text
-OWN_LEAVES = 1 << 15
+BRANCHES, LEVELS = 16, 3
+LEAVES = BRANCHES**LEVELS
+SHARED_LEAVES = 512
 LEAST_COUNT = 16  # of a token with a leaf of its own
-SHARED_LEAVES = 256
-LEAST_BITS, MOST_BITS = 22, 24  # of the table of weights; 16 to 64 MB
-BLOCK_BITS = 6  # weights are averaged in so many blocks, as a power of 2
+ROW_TOKENS = 256  # training tokens for each row of weights
+LEAST_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 14  # rows that are averaged together
 TASK_TOKENS = 4_000_000
-BATCH = 1024  # tokens in a gradient step
-
-
-@dataclass
-class Tree:
-    """The way to each leaf: ``sizes`` steps from ``starts`` on in the arrays of steps."""
-
-    starts: np.ndarray
-    sizes: np.ndarray
-    nodes: np.ndarray  # hash of the node at each step
-    signs: np.ndarray  # the branch taken there, 1 or -1
-    priors: np.ndarray  # log odds of that branch in training
-
-
-def huffman_tree(weights: np.ndarray) -> Tree:
-    """The tree over leaves of these weights; there must be two or more."""
-    count = len(weights)
-    heap = [(w, i) for i, w in enumerate(weights.tolist())]
-    heapq.heapify(heap)
-    parent, odds, sign = [0] * (2 * count - 1), [0.0] * (2 * count - 1), [1] * (2 * count - 1)
-    for node in range(count, 2 * count - 1):
-        (small, one), (large, two) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[one] = parent[two] = node
-        odds[two] = float(np.log(large / small))
-        odds[one], sign[one] = -odds[two], -1
-        heapq.heappush(heap, (small + large, node))
-    steps, sizes = [], []
-    for leaf in range(count):
-        before, at = len(steps), leaf
-        while at != 2 * count - 2:
-            steps.append(at)
-            at = parent[at]
-        sizes.append(len(steps) - before)
-    steps, sizes = np.array(steps), np.array(sizes)
-    nodes = mix(np.array(parent, np.uint64) + np.uint64(1)) >> np.uint64(64 - MOST_BITS)
-    return Tree(
-        np.cumsum(sizes) - sizes, sizes, nodes.astype(np.int64)[steps], np.array(sign, np.float32)[steps], np.array(odds, np.float32)[steps]
-    )
+BATCH = 4096  # tokens in a gradient step
 
 
 @dataclass
 class Vocabulary:
     """What is known of tokens everywhere: their leaves, and the counts of frequent ones."""
 
-    own: np.ndarray  # sorted hashes of tokens that are a leaf of their own
+    own: np.ndarray  # sorted hashes of tokens that are alone in a leaf
+    own_leaf: np.ndarray
     tail_leaf: np.ndarray  # leaf by the last two bytes
     log_room: np.ndarray  # log10 of the smoothed count of each leaf
-    tree: Tree
+    priors: np.ndarray  # log share of each branch, by node
     frequent: np.ndarray  # sorted hashes
     frequent_counts: np.ndarray
     total: int
@@ -95,7 +61,7 @@ class Vocabulary:
         """Leaf of each token, and whether it is alone there."""
         at = np.minimum(np.searchsorted(self.own, tokens), len(self.own) - 1)
         alone = self.own[at] == tokens
-        return np.where(alone, at, self.tail_leaf[tails]), alone
+        return np.where(alone, self.own_leaf[at], self.tail_leaf[tails]), alone
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,27 +85,55 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("token").agg(F.max("tail").alias("tail"), F.sum("n").alias("n"))
 
 
+def _frequent_tokens(counts: DataFrame, most: int) -> DataFrame:
+    """The tokens of at least some count, chosen so that they are ``most`` at most; the end is always among them."""
+    size = F.floor(F.log2("n") * 16).cast("int")
+    least, held = None, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held >= most:
+            break
+        least = row["size"]
+    return counts.filter((F.col("token") == int(END)) | (size >= least if least is not None else F.lit(False)))
+
+
 def read_vocabulary(counts: DataFrame, most_frequent: int = 1_000_000) -> Vocabulary:
-    """Collect the bounded parts of the counts: totals per word ending and the ``most_frequent`` tokens."""
-    is_end = F.col("token") == int(END)
-    top = counts.orderBy(F.desc(is_end), F.desc("n"), "token").limit(most_frequent).toArrow()
+    """Collect the bounded parts of the counts: totals per word ending and at most about ``most_frequent`` tokens."""
+    top = _frequent_tokens(counts, most_frequent).toArrow()
     token, n, tail = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy(), top["tail"].to_numpy()
     tails = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toArrow().to_pandas()
     if not len(token):
         token, n, tail = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int32)
-    alone = np.nonzero((n >= LEAST_COUNT) | (token == END))[0][:OWN_LEAVES]
-    alone = alone[np.argsort(token[alone])]
+    order = np.argsort(token)
+    token, n, tail = token[order], n[order], tail[order]
+    alone = np.nonzero((n >= LEAST_COUNT) | (token == END))[0]
+    alone = np.sort(alone[np.argsort(-n[alone], kind="stable")][: LEAVES - SHARED_LEAVES])
     room = np.zeros(65536)
     room[tails["tail"].to_numpy()] = (tails["n"] + 0.5 * tails["distinct"]).to_numpy(float)
     np.add.at(room, tail[alone], -(n[alone] + 0.5))
     room = np.maximum(room, 0)
-    tail_leaf = np.empty(65536, np.int64)
-    tail_leaf[np.argsort(-room, kind="stable")] = len(alone) + np.minimum(np.arange(65536), SHARED_LEAVES - 1)
-    weights = np.append(n[alone] + 0.5, np.full(SHARED_LEAVES, 0.5))
+
+    # Endings, last byte first, are cut into shared leaves of like weight; lone tokens stand among them.
+    ending = (np.arange(65536) & 255) * 256 + (np.arange(65536) >> 8)
+    by_ending = np.argsort(ending)
+    share = np.cumsum(room[by_ending]) / max(room.sum(), 1e-9)
+    group = np.empty(65536, np.int64)
+    group[by_ending] = np.minimum((share * SHARED_LEAVES).astype(np.int64), SHARED_LEAVES - 1)
+    first = np.full(SHARED_LEAVES, 65535)
+    np.minimum.at(first, group, ending)
+    place = np.argsort(np.argsort(np.concatenate([ending[tail[alone]], first]), kind="stable"), kind="stable")
+    place = place * LEAVES // len(place)
+    tail_leaf = place[len(alone) :][group]
+    weights = np.full(LEAVES, 1e-3)
+    weights[place[: len(alone)]] = n[alone] + 0.5
+    weights[place[len(alone) :]] = 0.5
     np.add.at(weights, tail_leaf, room)
-    order = np.argsort(token)
+    priors = []
+    for level in range(LEVELS):
+        branches = weights.reshape(BRANCHES ** (level + 1), -1).sum(1).reshape(-1, BRANCHES)
+        priors.append(np.log(branches / branches.sum(1, keepdims=True)))
     return Vocabulary(
-        token[alone], tail_leaf, np.log10(weights), huffman_tree(weights), token[order], n[order], int(tails["n"].sum()), int(tails["distinct"].sum())
+        token[alone], place[: len(alone)], tail_leaf, np.log10(weights), np.concatenate(priors).astype(np.float32), token, n, int(tails["n"].sum()), int(tails["distinct"].sum())
     )
 
 
@@ -148,103 +142,99 @@ def _features(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     single = mix(tokens)
     last = []
-    for back in (1, 2, 3):
+    for back in (1, 2):
         found = np.zeros(len(tokens), np.uint64)
         found[back:] = np.where(place[back:] >= back, single[:-back], np.uint64(0))
         last.append(mix(found + np.uint64(back)))
-    pair = mix(last[0] * np.uint64(3) + last[1])
-    return [(f >> np.uint64(64 - MOST_BITS)).astype(np.int64) for f in (last[0], pair, last[1], last[2])]
+    return [last[0], mix(last[0] * np.uint64(3) + last[1]), last[1]]
 
 
-def _steps(tree: Tree, leaves: np.ndarray, features: list[np.ndarray], mask: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """All steps to the leaves: whose they are, their weights' places by feature, their signs and priors."""
-    sizes = tree.sizes[leaves]
-    ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(leaves)), sizes)
-    at = np.arange(len(owner)) + (tree.starts[leaves] - ends + sizes).take(owner)
-    nodes = tree.nodes.take(at)
-    return owner, [(f.take(owner) + nodes) & mask for f in features], tree.signs.take(at), tree.priors.take(at)
+_FIRST_NODE = np.array([0, 1, 1 + BRANCHES])  # of each level
+_NODE_HASHES = mix(np.arange(1, 2 + BRANCHES + BRANCHES**2, dtype=np.uint64))
 
 
-def _margins(weights: np.ndarray, places: list[np.ndarray], signs: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """Log odds of the branches taken."""
-    total = weights.take(places[0])
-    for place in places[1:]:
-        total += weights.take(place)
-    return total * signs + priors
+def _branches(vocabulary: Vocabulary, weights: np.ndarray, leaves: np.ndarray, features: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The branch taken at each level, level by level, the rows of weights that matter there, and the log odds of all branches."""
+    steps = [BRANCHES ** (LEVELS - level) for level in range(LEVELS)]
+    nodes = np.concatenate([first + leaves // step for first, step in zip(_FIRST_NODE, steps)])
+    taken = np.concatenate([leaves * BRANCHES // step % BRANCHES for step in steps])
+    hashes = _NODE_HASHES[nodes]
+    rows = [((np.tile(f, LEVELS) ^ hashes) % np.uint64(len(weights))).astype(np.int64) for f in features]
+    odds = vocabulary.priors.take(nodes, 0)
+    for row in rows:
+        odds += weights.take(row, 0)
+    return taken, rows, odds
 
 
 def _trained(weights: np.ndarray, vocabulary: Vocabulary, rate: float):
-    """Gradient steps over the texts of one task; gives the changes of the weights and their sums of squared slopes."""
+    """Gradient steps over the texts of one task; gives the rows it changed and how much it learned about each."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, first, seen = weights.copy(), 1 + (weights / np.float32(rate)) ** 2, False
-        squares = first.copy()
+        own, learned = weights.copy(), np.zeros(len(weights), np.float32)
         for batch in batches:
             for a, b in slices(batch.column(0), most_bytes=1_000_000):
                 tokens, tails, bounds = _tokens(batch.column(0)[a:b])
                 features, leaves = _features(tokens, bounds), vocabulary.leaves(tokens, tails)[0]
                 for at in range(0, len(tokens), BATCH):
                     part = slice(at, at + BATCH)
-                    _, places, signs, priors = _steps(vocabulary.tree, leaves[part], [f[part] for f in features], len(weights) - 1)
-                    slope = signs / (1 + np.exp(np.minimum(_margins(own, places, signs, priors), 80)))
-                    square = slope * slope
-                    slope *= np.float32(rate)
+                    taken, places, odds = _branches(vocabulary, own, leaves[part], [f[part] for f in features])
+                    np.exp(odds - odds.max(1, keepdims=True), out=odds)
+                    slope = odds / -odds.sum(1, keepdims=True)
+                    slope[np.arange(len(taken)), taken] += 1
                     for place in places:
-                        np.add.at(squares, place, square)
-                        np.add.at(own, place, slope / np.sqrt(squares.take(place)))
-                seen = True
-        if seen:
-            change, squares = (own - weights).astype(np.float16), np.sqrt(squares - first).astype(np.float16)
-            size = len(weights) >> BLOCK_BITS
-            for block in range(1 << BLOCK_BITS):
-                part = slice(block * size, (block + 1) * size)
-                yield pa.record_batch({"block": [block], "change": [change[part].tobytes()], "learned": [squares[part].tobytes()]})
+                        order = np.argsort(place)
+                        place = place[order]
+                        first = np.nonzero(np.append(True, place[1:] != place[:-1]))[0]
+                        place, total = place[first], np.add.reduceat(slope[order], first)
+                        learned[place] += np.einsum("ij,ij->i", total, total)
+                        own[place] += total * (rate / np.sqrt(1 + learned[place]))[:, None]
+        for block in range(0, len(weights), BLOCK_ROWS):
+            changed = block + np.nonzero(learned[block : block + BLOCK_ROWS])[0]
+            if len(changed):
+                change = (own[changed] - weights[changed]).astype(np.float16)
+                columns = {"row": (changed - block).astype(np.uint16), "change": change, "learned": learned[changed]}
+                yield pa.record_batch({"block": pa.array([block], pa.int32())} | {c: pa.array([v.tobytes()], pa.binary()) for c, v in columns.items()})
 
     return rows
 
 
-def _averaged(rows: Iterator[tuple[int, tuple[bytes, bytes]]]) -> Iterator[tuple[int, bytes]]:
-    """The mean change of each block of weights, each weight by its squared slopes in the tasks."""
-    sums: dict[int, list[np.ndarray]] = {}
-    for block, (change, learned) in rows:
-        share = np.frombuffer(learned, np.float16).astype(np.float32) ** 2
-        change = np.frombuffer(change, np.float16) * share
-        if block in sums:
-            sums[block][0] += change
-            sums[block][1] += share
-        else:
-            sums[block] = [change, share]
-    for block, (change, share) in sums.items():
-        yield block, (change / np.maximum(share, np.float32(1e-9))).tobytes()
-
-
-def train_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float = 0.1) -> np.ndarray:
-    """The hashed table of weights; ``texts`` has ``text`` and ``share``, a number that deals texts to rounds."""
-    context = texts.sparkSession.sparkContext
-    bits = min(MOST_BITS, max(LEAST_BITS, vocabulary.total.bit_length() - 2))
-    tasks = max(context.defaultParallelism, vocabulary.total // rounds // TASK_TOKENS)
-    weights = np.zeros(1 << bits, np.float32)
-    for turn in range(rounds):
-        part = texts.filter(F.pmod("share", F.lit(rounds)) == turn).select("text").coalesce(tasks)
-        changes = part.mapInArrow(_trained(weights, vocabulary, rate), "block long, change binary, learned binary").rdd
-        changes = changes.map(lambda row: (row["block"], (bytes(row["change"]), bytes(row["learned"]))))
-        found = changes.partitionBy(min(1 << BLOCK_BITS, context.defaultParallelism)).mapPartitions(_averaged).collect()
-        weights = weights.copy()
-        for block, change in found:
-            weights.reshape(1 << BLOCK_BITS, -1)[block] += np.frombuffer(change, np.float32)
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of each block of rows, each row by how much the tasks learned about it."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, row, change, learned in zip(*(batch.column(c).to_pylist() for c in ("block", "row", "change", "learned"))):
+            row, learned = np.frombuffer(row, np.uint16), np.frombuffer(learned, np.float32)
+            total = sums.setdefault(block, np.zeros((BLOCK_ROWS, BRANCHES + 1), np.float32))
+            total[row, :-1] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES) * learned[:, None]
+            total[row, -1] += learned
+    for block, total in sums.items():
+        mean = total[:, :-1] / np.maximum(total[:, -1:], np.float32(1e-9))
+        yield pa.record_batch({"block": pa.array([block], pa.int32()), "change": pa.array([mean.tobytes()], pa.binary())})
+
+
+def train_weights(texts: DataFrame, vocabulary: Vocabulary, most_rows: int = 1 << 20, rate: float = 0.5) -> np.ndarray:
+    """The hashed table of weights, learned from the column ``text``.
+
+    It has a row per 256 training tokens, rounded up to a power of two, and ``most_rows`` at most: the
+    table must fit a task's memory, at 64 bytes a row.
+    """
+    wanted = 1 << max(0, (vocabulary.total // ROW_TOKENS - 1).bit_length())
+    weights = np.zeros((min(most_rows, max(LEAST_ROWS, wanted)), BRANCHES), np.float32)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, vocabulary.total // TASK_TOKENS)
+    changes = texts.select("text").coalesce(tasks).mapInArrow(_trained(weights, vocabulary, rate), "block int, row binary, change binary, learned binary")
+    for row in changes.repartition("block").mapInArrow(_averaged, "block int, change binary").toLocalIterator():
+        weights[row["block"] : row["block"] + BLOCK_ROWS] += np.frombuffer(row["change"], np.float32).reshape(-1, BRANCHES)
     return weights
 
 
-def _path_logs(weights: np.ndarray, tree: Tree, leaves: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+def _path_logs(weights: np.ndarray, vocabulary: Vocabulary, leaves: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
     """Natural log of each leaf's probability in its context."""
     logs = np.zeros(len(leaves))
     for at in range(0, len(leaves), BATCH):
         part = slice(at, at + BATCH)
-        owner, places, signs, priors = _steps(tree, leaves[part], [f[part] for f in features], len(weights) - 1)
-        margins = _margins(weights, places, signs, priors)
-        each = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-        logs[part] = np.bincount(owner, each, minlength=len(logs[part]))
+        taken, _, odds = _branches(vocabulary, weights, leaves[part], [f[part] for f in features])
+        odds -= odds.max(1, keepdims=True)
+        logs[part] = (odds[np.arange(len(taken)), taken] - np.log(np.exp(odds).sum(1))).reshape(LEVELS, -1).sum(0)
     return logs
 
 
@@ -258,7 +248,7 @@ def _score_rows(weights: np.ndarray, vocabulary: Vocabulary):
                 tokens, tails, bounds = _tokens(batch.column(1)[a:b])
                 owner = np.repeat(np.arange(b - a), np.diff(bounds))
                 leaves, alone = vocabulary.leaves(tokens, tails)
-                logs = _path_logs(weights, vocabulary.tree, leaves, _features(tokens, bounds)) / np.log(10)
+                logs = _path_logs(weights, vocabulary, leaves, _features(tokens, bounds)) / np.log(10)
                 at = np.minimum(np.searchsorted(vocabulary.frequent, tokens), len(vocabulary.frequent) - 1)
                 common = vocabulary.frequent[at] == tokens
                 plain = np.where(common, np.log10(vocabulary.frequent_counts[at] + 0.5), 0)
@@ -288,7 +278,7 @@ def _score_rows(weights: np.ndarray, vocabulary: Vocabulary):
     return rows
 
 
-def score_texts(documents: DataFrame, training: DataFrame, rounds: int = 1, most_frequent: int = 1_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, most_rows: int = 1 << 20, most_frequent: int = 1_000_000) -> DataFrame:
     """Score whole texts by a model learned from ``training``.
 
     Both tables have ``doc_id`` and ``text``.  Tokens are words with A-Z in lower case, and one end
@@ -301,7 +291,7 @@ def score_texts(documents: DataFrame, training: DataFrame, rounds: int = 1, most
     """
     counts = stored(token_counts(training), "token-counts")
     vocabulary = read_vocabulary(counts, most_frequent)
-    weights = train_weights(training.select("text", F.xxhash64("doc_id").alias("share")), vocabulary, rounds)
+    weights = train_weights(training, vocabulary, most_rows)
     rows = documents.select("doc_id", "text").mapInArrow(
         _score_rows(weights, vocabulary),
         "row long, doc_id long, token long, times long, n_tokens long, n_known long, plain double, model double",

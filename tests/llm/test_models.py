@@ -49,7 +49,7 @@ def test_held_out_languages_are_found(spark):
     assert set(dictionaries) == set(ALPHABETS)
     found = identify_language(docs.drop("lang"), dictionaries).join(docs.select("doc_id", "lang"), "doc_id").filter("doc_id % 5 = 0")
     assert found.filter("lang = lang_pred").count() >= 0.98 * found.count()
-    none = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? 34")], "doc_id long, text string")
+    none = spark.createDataFrame([(1, None), (2, ""), (3, "12 !? 34"), (4, "½ ²"), (5, "① ②")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in identify_language(none, dictionaries).collect()} == {("und", 0.0)}
 
 
