@@ -36,10 +36,10 @@ BRANCHES, LEVELS = 16, 3
 LEAVES = BRANCHES**LEVELS
 SHARED_LEAVES = 512
 LEAST_COUNT = 16  # of a token with a leaf of its own
-ROW_TOKENS = 256  # training tokens for each row of weights
+ROW_TOKENS = 1024  # training tokens for each row of weights
 LEAST_ROWS = 1 << 16
 BLOCK_ROWS = 1 << 14  # rows that are averaged together
-TASK_TOKENS = 4_000_000
+TASK_TOKENS = 8_000_000
 BATCH = 4096  # tokens in a gradient step
 
 
@@ -150,6 +150,7 @@ def _features(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
 
 
 _FIRST_NODE = np.array([0, 1, 1 + BRANCHES])  # of each level
+_ONES = np.ones(BRANCHES, np.float32)
 _NODE_HASHES = mix(np.arange(1, 2 + BRANCHES + BRANCHES**2, dtype=np.uint64))
 
 
@@ -159,11 +160,11 @@ def _branches(vocabulary: Vocabulary, weights: np.ndarray, leaves: np.ndarray, f
     nodes = np.concatenate([first + leaves // step for first, step in zip(_FIRST_NODE, steps)])
     taken = np.concatenate([leaves * BRANCHES // step % BRANCHES for step in steps])
     hashes = _NODE_HASHES[nodes]
-    rows = [((np.tile(f, LEVELS) ^ hashes) % np.uint64(len(weights))).astype(np.int64) for f in features]
+    rows = [((np.tile(f, LEVELS) ^ hashes) & np.uint64(len(weights) - 1)).view(np.int64) for f in features]
     odds = vocabulary.priors.take(nodes, 0)
     for row in rows:
         odds += weights.take(row, 0)
-    return taken, rows, odds
+    return taken, rows, np.clip(odds, -80, 80, out=odds)
 
 
 def _trained(weights: np.ndarray, vocabulary: Vocabulary, rate: float):
@@ -178,16 +179,16 @@ def _trained(weights: np.ndarray, vocabulary: Vocabulary, rate: float):
                 for at in range(0, len(tokens), BATCH):
                     part = slice(at, at + BATCH)
                     taken, places, odds = _branches(vocabulary, own, leaves[part], [f[part] for f in features])
-                    np.exp(odds - odds.max(1, keepdims=True), out=odds)
-                    slope = odds / -odds.sum(1, keepdims=True)
-                    slope[np.arange(len(taken)), taken] += 1
+                    slope = np.exp(odds, out=odds)
+                    slope /= -(slope @ _ONES)[:, None]
+                    slope.ravel()[np.arange(len(taken)) * BRANCHES + taken] += 1
                     for place in places:
                         order = np.argsort(place)
-                        place = place[order]
+                        place = place.take(order)
                         first = np.nonzero(np.append(True, place[1:] != place[:-1]))[0]
-                        place, total = place[first], np.add.reduceat(slope[order], first)
+                        place, total = place[first], np.add.reduceat(slope.take(order, 0), first)
                         learned[place] += np.einsum("ij,ij->i", total, total)
-                        own[place] += total * (rate / np.sqrt(1 + learned[place]))[:, None]
+                        own[place] += total * (rate / np.sqrt(1 + learned.take(place)))[:, None]
         for block in range(0, len(weights), BLOCK_ROWS):
             changed = block + np.nonzero(learned[block : block + BLOCK_ROWS])[0]
             if len(changed):
@@ -215,7 +216,7 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_weights(texts: DataFrame, vocabulary: Vocabulary, most_rows: int = 1 << 20, rate: float = 0.5) -> np.ndarray:
     """The hashed table of weights, learned from the column ``text``.
 
-    It has a row per 256 training tokens, rounded up to a power of two, and ``most_rows`` at most: the
+    It has a row per 1024 training tokens, rounded up to a power of two, and ``most_rows`` (a power of two) at most: the
     table must fit a task's memory, at 64 bytes a row.
     """
     wanted = 1 << max(0, (vocabulary.total // ROW_TOKENS - 1).bit_length())
@@ -233,8 +234,8 @@ def _path_logs(weights: np.ndarray, vocabulary: Vocabulary, leaves: np.ndarray,
     for at in range(0, len(leaves), BATCH):
         part = slice(at, at + BATCH)
         taken, _, odds = _branches(vocabulary, weights, leaves[part], [f[part] for f in features])
-        odds -= odds.max(1, keepdims=True)
-        logs[part] = (odds[np.arange(len(taken)), taken] - np.log(np.exp(odds).sum(1))).reshape(LEVELS, -1).sum(0)
+        own = odds.ravel().take(np.arange(len(taken)) * BRANCHES + taken)
+        logs[part] = (own - np.log(np.exp(odds, out=odds) @ _ONES)).reshape(LEVELS, -1).sum(0, dtype=float)
     return logs
 
 
