@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from paytally.plans import approx, audit, daily, exceptions, exports, ingest, investigations, marts, merchants
 from paytally.plans import nightly, profiles, publish, quality, recorded, runs, synth
 from paytally.plans.context import CsvInputs, Inputs
+from paytally.plans.feeds import FeedInputs, publish_feed_ledger
+from paytally.plans.release import publish_release
 from paytally.schemas import MERCHANT_LOG, SETTLEMENT_LINES, TXN_LOG
 from paytally.session import new_store
 from paytally.sources.tables import table_path
@@ -486,13 +488,14 @@ def stream_dedup_replays(spark, base_dir):
     return spark.read.schema("id long, transaction_id string, Op string, status string, _timestamp string").parquet(out)
 
 
-def conform_processor_feed(spark, base_dir, feed: DataFrame | None = None, mapping: exports.FeedMapping | None = None):
-    """Conform a feed to the canonical line columns (identity mapping by default)."""
-    raw = feed if feed is not None else _inputs(spark, base_dir).settlement_lines
-    mapping = mapping or exports.FeedMapping(
-        processor="primary", columns={c: c for c in ["transaction_id", "merchant_id", "amount", "currency", "settled_at", "processor_reference", "status"]}
-    )
-    return exports.conform_processor_feed(raw, mapping)
+def conform_processor_feed(feed: DataFrame, mapping: exports.FeedMapping) -> DataFrame:
+    """Another processor's lines in the canonical columns, tagged with the processor."""
+    return exports.conform_processor_feed(feed, mapping)
+
+
+def multi_processor_ledger(spark, base_dir, feeds: list[tuple[DataFrame, exports.FeedMapping]], store: str | None = None):
+    """Reconcile the feeds of several processors in one ledger, written with their rejected lines."""
+    return publish_feed_ledger(FeedInputs(spark, base_dir, feeds), store or new_store(spark, "feed-ledger"))
 
 
 # -- investigations and the nightly job -----------------------------------------
@@ -519,6 +522,11 @@ def gated_daily_publication(spark, base_dir, csv_folder: str, store: str):
     return nightly.publish_nightly(CsvInputs(spark, base_dir, csv_folder), store)
 
 
+def release_ledger(inputs: Inputs, store: str, label: str, tables=None) -> str:
+    """Release the ledger and its marts together into the lasting folder ``store``, unless an ERROR check fails."""
+    return publish_release(inputs, store, label, tables)
+
+
 # -- further operations views ------------------------------------------------
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import run_id_of
+from paytally.operators.validate import feed_column
 from paytally.schemas import (
     LEDGER_COLUMNS,
     MATCHED,
@@ -63,6 +64,7 @@ def processor_side(lines: DataFrame) -> DataFrame:
         F.col("status").alias("processor_status"),
         F.col("settled_at"),
         F.lit(True).alias("p_present"),
+        *feed_column(lines),
     )
 
 
@@ -118,6 +120,7 @@ def _result_columns(df: DataFrame, reference_date: Column) -> DataFrame:
         "p_merchant_id",
         "i_currency",
         "p_currency",
+        *feed_column(df),
     ).withColumn("run_id", run_id_of("reference_date"))
 
 
@@ -138,6 +141,7 @@ def reconcile_ledger(
     a key with millions of copies arrives as at most one row per date.
     ``is_open`` marks internal-only rows whose window is still open at
     ``as_of`` (default: the latest ``reference_date`` among the lines).
+    Lines that name their ``processor`` pass it on to their rows.
     ``wide`` also keeps each side's own merchant and currency (``i_*``,
     ``p_*``) for conflict checks.
     """
@@ -164,9 +168,10 @@ def reconcile_ledger(
         F.date_add("created_date", WINDOW_DAYS) > as_of,
     ).otherwise(F.lit(False))
     out = out.withColumn("is_open", is_open)
+    columns = [*LEDGER_COLUMNS, *feed_column(lines)]
     if wide:
-        return out.select(*LEDGER_COLUMNS, "i_merchant_id", "p_merchant_id", "i_currency", "p_currency")
-    return out.select(*LEDGER_COLUMNS)
+        return out.select(*columns, "i_merchant_id", "p_merchant_id", "i_currency", "p_currency")
+    return out.select(*columns)
 
 
 def window_bounds(reference_date: dt.date) -> tuple[dt.date, dt.date]:

@@ -119,6 +119,11 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return with_file_date(lines).filter(F.col("reference_date").isNotNull())
 
 
+def feed_column(lines: DataFrame) -> list[str]:
+    """The column that says which processor sent a line, where several feeds are read together."""
+    return [FEED] if FEED in lines.columns else []
+
+
 def type_settlement_lines(lines: DataFrame, dated_only: bool = True) -> DataFrame:
     """Repair, type and check the processor's file lines (dated files only).
 
@@ -134,6 +139,7 @@ def type_settlement_lines(lines: DataFrame, dated_only: bool = True) -> DataFram
     base = (dated_lines(lines) if dated_only else with_file_date(lines)).select(
         "file_name",
         "reference_date",
+        *feed_column(lines),
         *[F.col(c).alias(f"raw_{c}") for c in SETTLEMENT_FIELDS],
     )
     t = {c: F.trim(F.col(f"raw_{c}")) for c in SETTLEMENT_FIELDS}
@@ -150,6 +156,7 @@ def type_settlement_lines(lines: DataFrame, dated_only: bool = True) -> DataFram
     typed = base.select(
         "file_name",
         "reference_date",
+        *feed_column(lines),
         *[f"raw_{c}" for c in SETTLEMENT_FIELDS],
         F.lower(t["transaction_id"]).alias("transaction_id"),
         merchant.alias("merchant_id"),
@@ -176,6 +183,7 @@ def type_settlement_lines(lines: DataFrame, dated_only: bool = True) -> DataFram
     )
 
 
+FEED = "processor"
 SETTLEMENT_COLUMNS = [
     "reference_date",
     "file_name",
@@ -198,4 +206,4 @@ def collapse_lines(valid: DataFrame) -> DataFrame:
     The aggregation combines copies map-side before the shuffle, so even a
     line delivered millions of times crosses the network once per task.
     """
-    return valid.groupBy(*SETTLEMENT_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("line_count"))
+    return valid.groupBy(*SETTLEMENT_COLUMNS, *feed_column(valid)).agg(F.count(F.lit(1)).cast("int").alias("line_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.cdc import cdc_current_state, cdc_dedup_replays
+from paytally.operators.validate import feed_column
 from paytally.plans.context import Inputs
 
 PAYMENT_COLUMNS = [
@@ -134,6 +135,7 @@ def settlement_quarantine(inputs: Inputs) -> DataFrame:
             "status",
         ]],
         "reasons",
+        *feed_column(inputs.lines_rejected),
     )
 
 

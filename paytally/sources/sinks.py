@@ -77,7 +77,7 @@ def _empty_partitions(df: DataFrame, path: str, part_col: str, values: set[dt.da
     stored = stored_partitions(spark, path, part_col)
     fields = [f for f in df.schema.fields if f.name != part_col]
     nothing = spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    fs, root = _file_system(spark, path)
+    fs, root = file_system(spark, path)
     for v in sorted(values):
         folder = f"{part_col}={v.isoformat()}"
         if v in stored:
@@ -91,20 +91,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as that system takes it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def stored_partitions(spark: SparkSession, path: str, part_col: str) -> set[dt.date]:
     """Partition values present in a stored table (from the folder listing)."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return set()
     out = set()
