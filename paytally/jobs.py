@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.plans import approx, audit, daily, exceptions, exports, ingest, investigations, marts, merchants
-from paytally.plans import nightly, profiles, publish, quality, recorded, runs, synth
+from paytally.plans import matching, nightly, profiles, publish, quality, recorded, runs, synth
 from paytally.plans.context import CsvInputs, Inputs
 from paytally.plans.feeds import FeedInputs, publish_feed_ledger
 from paytally.plans.release import publish_release
@@ -501,6 +501,10 @@ def multi_processor_ledger(spark, base_dir, feeds: list[tuple[DataFrame, exports
 # -- investigations and the nightly job -----------------------------------------
 
 
+def unidentified_line_matches(spark, base_dir):
+    return matching.unidentified_line_matches(_inputs(spark, base_dir))
+
+
 def data_outage_trace(spark, base_dir):
     return investigations.data_outage_trace(_inputs(spark, base_dir))
 

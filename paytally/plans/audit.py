@@ -17,32 +17,39 @@ def _amount_text(c: str) -> F.Column:
     return F.col(c).cast("decimal(18,2)").cast("string")
 
 
+def _event_id(rows: DataFrame, leave_out: tuple[str, ...] = ()) -> F.Column:
+    """128 bits over all columns of a source row, so events that merely look alike stay apart."""
+    # The column's number goes before each value: hashing skips nulls.
+    values = [c for n, name in enumerate(rows.columns) if name not in leave_out for c in (F.lit(n), F.col(name))]
+    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *values)), 16, "0") for half in ("a", "b"))).alias("event_id")
+
+
 def audit_events(inputs: Inputs) -> DataFrame:
-    """Every internal change, file line and recorded verdict as one event row.
+    """Every internal change, file line and recorded verdict as one event row with a stable ``event_id``.
 
     The source of a verdict is its run id; :func:`with_run_status` adds the run's status.
     """
-    changes = (
-        inputs.txn_valid.drop("raw_transaction_id", "raw_timestamp", "reasons")
-        .dropDuplicates()
-        .select(
-            "transaction_id",
-            F.col("_ts").alias("event_time"),
-            F.concat(F.lit("CHANGE_"), F.col("Op")).alias("event_type"),
-            F.when(F.col("batch") == 1, F.lit("txn_log_v1")).otherwise(F.lit("txn_log_v2")).alias("source"),
-            F.concat_ws(" ", F.col("status"), _amount_text("amount")).alias("detail"),
-        )
-    )
+    rows = inputs.txn_valid.drop("raw_transaction_id", "raw_timestamp", "reasons")
+    changes = rows.select(
+        _event_id(rows),
+        "transaction_id",
+        F.col("_ts").alias("event_time"),
+        F.concat(F.lit("CHANGE_"), F.col("Op")).alias("event_type"),
+        F.when(F.col("batch") == 1, F.lit("txn_log_v1")).otherwise(F.lit("txn_log_v2")).alias("source"),
+        F.concat_ws(" ", F.col("status"), _amount_text("amount")).alias("detail"),
+    ).dropDuplicates(["event_id"])
     lines = inputs.lines.select(
+        _event_id(inputs.lines, leave_out=("line_count",)),
         "transaction_id",
         F.col("settled_at").alias("event_time"),
         F.col("status").alias("event_type"),
         F.col("file_name").alias("source"),
         _amount_text("amount").alias("detail"),
     )
+    results = inputs.raw("recon_results")
     verdicts = (
-        inputs.raw("recon_results")
-        .select(
+        results.select(
+            _event_id(results),
             payment_key("transaction_id").alias("transaction_id"),
             cdc_time("_timestamp").alias("event_time"),
             F.lit("VERDICT").alias("event_type"),

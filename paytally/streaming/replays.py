@@ -44,13 +44,15 @@ def dedup_replays_stream(log_stream: DataFrame, delay: str = "10 minutes", delay
     Inserts are grouped by payment key with an event-time watermark of
     ``delay``: the state of a key (the time of its first insert) is dropped
     once the watermark passes that time plus the delay, so state stays
-    bounded.  Inserts further than ``delay`` from the first are all kept.
+    bounded.  Inserts further than ``delay`` from the first are all kept, as are
+    those whose time can't be read.
     """
     ts = cdc_time("_timestamp")
     typed = log_stream.withColumn("_ts", ts)
-    others = typed.filter(F.col("Op") != "I").select("id", "transaction_id", "Op", "status", "_timestamp")
+    dated_insert = F.col("Op").eqNullSafe("I") & F.col("_ts").isNotNull()
+    others = typed.filter(~dated_insert).select("id", "transaction_id", "Op", "status", "_timestamp")
     inserts = (
-        typed.filter((F.col("Op") == "I") & F.col("_ts").isNotNull())
+        typed.filter(dated_insert)
         .withColumn("_us", F.unix_micros("_ts"))
         .withWatermark("_ts", delay)
         .groupBy("transaction_id")
