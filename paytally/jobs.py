@@ -364,8 +364,9 @@ def _merchant_keys(inputs: Inputs) -> DataFrame:
 
 
 def synth_merchants(spark, base_dir):
-    """A synthetic register with one merchant per row id of the real register."""
-    return synth.synth_merchants(_merchant_keys(_inputs(spark, base_dir)))
+    """A synthetic register with one merchant per row id of the real register, under a name found there."""
+    log = _inputs(spark, base_dir).raw("merchant_log")
+    return synth.synth_merchants(log.groupBy(F.col("id").alias("key")).agg(*(F.min(c).alias(c) for c in ("legal_name", "trade_name"))))
 
 
 def synth_payments(spark, base_dir, per_merchant: int = 100):

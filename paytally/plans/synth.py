@@ -25,11 +25,9 @@ CURRENCY_WEIGHTS = [("BRL", 0.95), ("USD", 0.04), ("EUR", 0.01)]
 # Log-normal amount parameters and clamp.
 AMOUNT_MU, AMOUNT_SIGMA, AMOUNT_MIN, AMOUNT_MAX = 4.5, 1.2, 0.50, 500_000.00
 INDUSTRIES = 40
-# Text formats of the generated rows: merchant code, legal and trade names,
-# processor reference, change-log time and settlement time.
+# Text formats of the generated rows: merchant code, processor reference,
+# change-log time and settlement time.
 MERCHANT_CODE_FORMAT = "MERCH_%04d"
-LEGAL_NAME_FORMAT = "Merchant Company %04d"
-TRADE_NAME_FORMAT = "Merchant %04d"
 PROCESSOR_REFERENCE_FORMAT = "PS-%s-%010d"
 ISO = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 ISO_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -63,7 +61,10 @@ def uuid_of(seed: int, purpose: str, key: Column) -> Column:
 
 
 def synth_merchants(keys: DataFrame, key: str = "key", seed: int = 42) -> DataFrame:
-    """A merchant register change log: an insert per key, some updates and deletes."""
+    """A merchant register change log: an insert per row of ``keys``, some updates and deletes.
+
+    ``keys`` also gives each merchant's ``legal_name`` and ``trade_name``.
+    """
     k = F.col(key)
     created = F.timestamp_add("SECOND", (draw(seed, "m_created", k) * 365 * 86400).cast("int"), F.lit(dt.datetime(2024, 1, 1)))
     updated = F.timestamp_add("SECOND", (draw(seed, "m_updated", k) * 180 * 86400).cast("int"), created)
@@ -74,8 +75,8 @@ def synth_merchants(keys: DataFrame, key: str = "key", seed: int = 42) -> DataFr
     base = F.struct(
         k.cast("bigint").alias("id"),
         code.alias("merchant_id"),
-        F.format_string(LEGAL_NAME_FORMAT, k).alias("legal_name"),
-        F.format_string(TRADE_NAME_FORMAT, k).alias("trade_name"),
+        "legal_name",
+        "trade_name",
         F.substring(doc, -14, 14).alias("document"),
         cnae.alias("primary_cnae"),
         F.date_format(created, ISO).alias("created_at"),

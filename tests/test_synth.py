@@ -42,7 +42,7 @@ def test_category_mix_and_schema_drift(spark, payments):
 def test_clean_mode_has_no_defects_and_dirty_mode_plants_them(spark, payments, tmp_path_factory):
     txns = synth.synth_transaction_batches(payments, dt.datetime(2025, 3, 15), seed=123)
     lines = synth.synth_settlements(payments, seed=123)
-    merchants = synth.synth_merchants(spark.range(1, 51).select(F.col("id").alias("key")), seed=123)
+    merchants = synth.synth_merchants(spark.range(1, 51).selectExpr("id as key", "'Padaria Sol Ltda' as legal_name", "'Sol' as trade_name"), seed=123)
     clean_t, clean_l = synth.inject_dirty_data(txns.drop("batch"), lines, synth.DirtyRates.clean(), seed=123)
     clean = _write(spark, str(tmp_path_factory.mktemp("clean")), clean_t.withColumn("batch", F.when(F.col("payment_method").isNull(), 1).otherwise(2)), clean_l, merchants)
     prof = {r["measure"]: r["value"] for r in profiles.dirty_data_profile(clean).collect()}
@@ -61,7 +61,7 @@ def test_clean_mode_has_no_defects_and_dirty_mode_plants_them(spark, payments, t
 def test_recorded_results_runs_and_determinism(spark, payments, tmp_path_factory):
     txns = synth.synth_transaction_batches(payments, dt.datetime(2025, 3, 15), seed=123)
     lines = synth.synth_settlements(payments, seed=123)
-    merchants = synth.synth_merchants(spark.range(1, 51).select(F.col("id").alias("key")), seed=123)
+    merchants = synth.synth_merchants(spark.range(1, 51).selectExpr("id as key", "'Padaria Sol Ltda' as legal_name", "'Sol' as trade_name"), seed=123)
     inputs = _write(spark, str(tmp_path_factory.mktemp("rec")), txns, lines, merchants)
     results = synth.synth_recorded_results(inputs.payments, inputs.lines)
     assert results.count() == results.select("transaction_id").distinct().count()
