@@ -23,6 +23,9 @@ DIMENSION_COLUMNS = [
     "updated_at",
 ]
 
+# Order among changes of one row id at the same instant and operation.
+REGISTER_TIEBREAK = ["updated_at", "trade_name", "legal_name", "primary_cnae"]
+
 
 def type_merchant_log(log: DataFrame) -> DataFrame:
     return log.select(
@@ -44,9 +47,7 @@ def merchant_dimension(typed: DataFrame) -> DataFrame:
 
     ``document`` keeps only its digits; ``document_valid`` means exactly 14.
     """
-    current = cdc_current_state(
-        typed, ["id"], ts="_ts", op="Op", tiebreak=["updated_at", "trade_name", "legal_name", "primary_cnae"]
-    )
+    current = cdc_current_state(typed, ["id"], ts="_ts", op="Op", tiebreak=REGISTER_TIEBREAK)
     digits = F.regexp_replace("raw_document", r"[^0-9]", "")
     rows = current.filter(F.col("merchant_id").isNotNull()).select(
         "merchant_id",

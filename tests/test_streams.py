@@ -1,5 +1,6 @@
 """Streams end equal to the batch jobs, whatever the arrival order, also after a restart."""
 
+import dataclasses
 import uuid
 
 import pytest
@@ -15,7 +16,7 @@ from paytally.streaming import settlements as line_streams
 from paytally.streaming.replays import dedup_replays_stream
 from paytally.streaming.sources import file_stream, run_available
 from tests.oracle import rows_of
-from tests.tables import line, tid
+from tests.tables import line, tid, txn
 
 
 @pytest.fixture()
@@ -104,12 +105,56 @@ def test_cdc_upsert_equals_batch_ingest_in_any_order(spark, inputs, scratch_dir)
     # Updates land before their inserts; rows arrive in several groups.
     groups = [F.col("Op") == "U", (F.col("Op") == "I") & (F.col("id") % 2 == 0), (F.col("Op") == "I") & (F.col("id") % 2 == 1)]
     _land(log, landing, groups)
-    store = cdc_streams.UpsertStore(spark, root)
     schema = StructType(TXN_LOG.fields + [StructField("batch", IntegerType())])
-    run_available(cdc_streams.stream_cdc_upsert(file_stream(spark, landing, schema, max_files_per_trigger=1), store, f"{root}/_cp", buckets=8))
+    store = cdc_streams.UpsertStore(spark, root)
+    run_available(cdc_streams.stream_cdc_upsert(file_stream(spark, landing, schema, max_files_per_trigger=1), store, f"{root}/_cp"))
     assert _ms(cdc_streams.read_payments(store)) == _ms(ingest.internal_payments_ingest(inputs))
 
 
+def _change(n, op, hour, row_id=None, **columns):
+    """A made-up change of payment ``n`` on 14 March 2025."""
+    row = txn(n, "2025-03-14T01:00:00+00:00", 10.0) | columns
+    return row | {"Op": op, "_timestamp": f"2025-03-14T{hour:02d}:00:00+00:00", "batch": 1} | ({"id": row_id} if row_id else {})
+
+
+@pytest.mark.parametrize("fold_share", [0.0, 0.25, 1e9])
+def test_upserts_merge_late_deleted_and_replayed_changes(spark, scratch_dir, fold_share):
+    store, table = cdc_streams.UpsertStore(spark, scratch_dir, fold_share), cdc_streams.PAYMENTS
+    assert cdc_streams.read_payments(store).collect() == []
+    batches = [
+        [_change(n, "I", 1) for n in range(1, 7)] + [_change(7, "U", 5, status="FAILED")],
+        [_change(1, "D", 3), _change(2, "U", 4, status="FAILED"), _change(3, "I", 2, row_id=9_003), _change(7, "I", 1)],
+        # Late changes lose: an update before the delete of 1 and one before the update of 2.
+        [_change(1, "U", 2), _change(2, "U", 3, status="PENDING"), _change(4, "I", 2, row_id=9_004)],
+        # The first row of 3 is deleted, so its replay counts; row id of 5 turns out to belong to payment 8.
+        [_change(3, "D", 6), _change(8, "U", 6, row_id=_change(5, "I", 1)["id"])],
+        [],
+    ]
+    seen = []
+    for epoch, rows in enumerate(batches):
+        seen += rows
+        before = store.folded()
+        for _ in range(2):  # A batch may be repeated after a stop.
+            store.upsert(table, spark.createDataFrame(rows, table.raw), epoch)
+        expected = table.reduce(table.typed(spark.createDataFrame(seen, table.raw))).select(*table.columns)
+        assert _ms(cdc_streams.read_payments(store)) == _ms(expected)
+        if fold_share > 1 and epoch:
+            assert store.folded() == before and len(store.pending()) == epoch
+    rows = {r["transaction_id"]: r for r in cdc_streams.read_payments(store).collect()}
+    assert set(rows) == {tid(n) for n in (2, 3, 4, 6, 7, 8)}
+    assert (rows[tid(2)]["status"], rows[tid(3)]["id"], rows[tid(4)]["replay_count"], rows[tid(7)]["status"]) == ("FAILED", 9_003, 1, "FAILED")
+
+
+def test_fold_that_stops_half_way_leaves_the_former_state_in_use(spark, scratch_dir):
+    store, table = cdc_streams.UpsertStore(spark, scratch_dir, 0.0), cdc_streams.PAYMENTS
+    store.upsert(table, spark.createDataFrame([_change(1, "I", 1)], table.raw), 0)
+    broken = dataclasses.replace(table, reduce=lambda state: state.select(F.raise_error(F.lit("stopped")).alias("id")))
+    with pytest.raises(Exception):
+        store.upsert(broken, spark.createDataFrame([_change(2, "I", 1)], table.raw), 1)
+    assert store.folded() == 0
+    assert {r["transaction_id"] for r in cdc_streams.read_payments(store).collect()} == {tid(1), tid(2)}
+
+
 def test_merchant_upsert_equals_dimension(spark, inputs, scratch_dir):
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/m"
     log = inputs.raw("merchant_log")
@@ -120,7 +165,7 @@ def test_merchant_upsert_equals_dimension(spark, inputs, scratch_dir):
 
 
 def test_dedup_replays_keeps_one_near_insert(spark, scratch_dir):
-    from tests.tables import txn, write_tables
+    from tests.tables import write_tables
 
     base = txn(1, "2025-03-14T10:00:00+00:00", 10.0)
     rows = [
