@@ -27,17 +27,40 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _tokens(text: Column) -> Column:
-    """Words and single signs, a close and cheap stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 4
+def most_tokens(text: Column, letters_per_token: int = 2) -> Column:
+    """An upper estimate of a byte-pair tokenizer's token count.
+
+    Each piece of ``letters_per_token`` Latin letters or of two digits counts one, each other sign the
+    number of its bytes.  Single spaces belong to the word after them.
+    """
+    pieces = F.regexp_count(text, F.lit(rf"[A-Za-z]{{1,{letters_per_token}}}|[0-9]{{1,2}}|[^A-Za-z0-9 ]|  "))
+    return (pieces + F.octet_length(text) - F.char_length(text)).cast("long")
 
 
-def chat_windows(conversations: DataFrame, window_tokens: int = 2048, history_tokens: int = 512) -> DataFrame:
+def _span() -> Column:
+    """Number of the span a turn belongs to, from the tokens before and after it alone.
+
+    Sums of tokens are cut into cells of three quarters of the room.  A turn across a border opens the
+    later cell's span if at most a quarter of the room lies before the border, and else is a span of its
+    own.  So no span of several turns exceeds the room.  The first turn shares its span with the system turn.
+    """
+    cell = F.greatest(F.floor(F.col("room") * 3 / 4), F.lit(1))
+    first = F.floor(F.col("before") / cell)
+    last = F.greatest(first, F.floor((F.col("after") - 1) / cell))
+    opens = last * cell - F.col("before") <= F.floor(F.col("room") / 4)
+    return F.when(F.col("before") == 0, 0).when(opens, last * 2).otherwise(first * 2 + 1)
+
+
+def chat_windows(
+    conversations: DataFrame, window_tokens: int = 2048, history_tokens: int = 512, letters_per_token: int = 2
+) -> DataFrame:
     """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) as training windows.
 
-    A window holds the system turn, up to ``history_tokens`` of the turns before it, and new turns
-    that start within the next ``window_tokens - history_tokens`` tokens.  A turn is never cut, so
-    one longer than that makes a longer window.
+    A window holds the system turn, up to ``history_tokens`` of the turns just before its new ones, and
+    new turns.  All of it, markup included, is at most ``window_tokens`` by the estimate of
+    ``most_tokens``.  A turn is never cut, so a window is longer only if a new turn and the system turn
+    don't fit together, or if the system turn leaves less than an eighth of the window.  Set
+    ``letters_per_token`` to 3 or 4 for plain prose, to fill windows better.
 
     Returns ``conv_id``, ``window_id`` (in order, not always consecutive), ``formatted``,
     ``repeated_turns`` (how many turns at its start are the system turn or history from earlier
@@ -49,34 +72,44 @@ def chat_windows(conversations: DataFrame, window_tokens: int = 2048, history_to
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\\n"))
-    turns = (
-        conversations.select("conv_id", "turn", "role", "text")
-        .withColumns({"place": F.row_number().over(order), "tokens": _tokens(F.coalesce("text", F.lit("")))})
-        .withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumns(
-            {
-                "span": F.floor(F.coalesce("before", F.lit(0)) / (window_tokens - history_tokens)),
-                "head": F.concat(F.lit(START), role, F.lit("\n")),
-                "body": escape(F.col("text")),
-                "target": F.coalesce(F.col("role") == "assistant", F.lit(False)),
-            }
-        )
+    turns = conversations.select(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
+        escape(F.col("text")).alias("body"),
+        F.coalesce(F.col("role") == "assistant", F.lit(False)).alias("target"),
     )
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    later = Window.partitionBy("conv_id").orderBy(F.desc("span")).rangeBetween(Window.unboundedPreceding, -1)
+    turns = turns.withColumn("size", most_tokens(F.concat("head", "body", F.lit(END + "\n")), letters_per_token))
+    turns = turns.withColumn("place", F.row_number().over(order))
+    is_system = (F.col("place") == 1) & F.coalesce(F.col("role") == "system", F.lit(False))
     shown = F.struct("place", "head", "body", "target")
+    # The system turn is part of every window, so it takes its share of all of them and none of the sums.
+    turns = turns.select(
+        "*",
+        F.first(F.when(is_system, shown), ignorenulls=True).over(order).alias("system"),
+        F.coalesce(F.first(F.when(is_system, F.col("size")), ignorenulls=True).over(order), F.lit(0)).alias("system_size"),
+        F.when(is_system, 0).otherwise(F.col("size")).alias("tokens"),
+    )
+    room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("system_size"), F.lit(max(window_tokens // 8, 4)))
+    turns = turns.withColumns({"room": room, "after": F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))})
+    turns = turns.withColumn("before", F.col("after") - F.col("tokens")).withColumn("span", _span())
+    by_span = Window.partitionBy("conv_id").orderBy(F.desc("span"))
+    turns = turns.withColumn("new_tokens", F.sum("tokens").over(by_span.rangeBetween(0, 0)))
+    spare = F.lit(window_tokens) - F.col("system_size") - F.col("new_tokens")
     turns = turns.select(
         "conv_id",
         "place",
         "span",
         "before",
         shown.alias("shown"),
-        F.first(F.when(is_system, shown), ignorenulls=True).over(order).alias("system"),
-        F.min(F.struct("span", "before")).over(later).alias("next"),
-    )
-    in_history = (F.col("next.before") - F.coalesce("before", F.lit(0)) <= history_tokens) & (
-        F.col("system").isNull() | (F.col("place") > 1)
+        "system",
+        F.min(F.struct("span", "before", F.least(spare, F.lit(history_tokens)).alias("history")))
+        .over(by_span.rangeBetween(Window.unboundedPreceding, -1))
+        .alias("next"),
     )
+    in_history = (F.col("next.before") - F.col("before") <= F.col("next.history")) & (F.col("system").isNull() | (F.col("place") > 1))
     dealt = turns.select(
         "conv_id",
         "system",

@@ -1,6 +1,10 @@
 """Decontamination, chat windows and URL lists on rows made up for the test."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from paytally.llm.chat_windows import chat_windows, read_back
 from paytally.llm.decontamination import contaminated_pairs, decontaminate
@@ -53,6 +57,31 @@ def test_chat_windows_read_back_at_any_size(spark):
     assert cut[0].repeated_turns == 0 and max(r.repeated_turns for r in cut) > 1
 
 
+def test_windows_keep_their_budget(spark, data_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    given = spark.read.parquet(f"{data_dir}/sf0.01/conversations.parquet").select("conv_id", "turn", "role", "text")
+    # One long conversation, joined from all given ones for the test, with a system turn.
+    joined = given.select(F.lit(-5).cast("long").alias("conv_id"), (F.col("conv_id") * 1000 + F.col("turn")).alias("turn"), F.lit("user").alias("role"), "text")
+    system = spark.createDataFrame([(-5, -1, "system", "be brief")], "conv_id long, turn long, role string, text string")
+    talks = given.unionByName(joined).unionByName(system)
+    lengths = []
+    for row in chat_windows(talks).collect():
+        length = len(tokenizer.encode(row.formatted, add_special_tokens=False).ids)
+        assert length <= 2048 or row.formatted.count("<|im_start|>") - row.repeated_turns == 1
+        if row.conv_id == -5:
+            lengths.append(length)
+            assert row.formatted.startswith("<|im_start|>system\nbe brief<|im_end|>")
+    assert len(lengths) > 10 and sum(lengths) / len(lengths) > 800
+
+
+def test_windows_of_no_rows_and_of_rows_with_clashing_columns(spark):
+    talks = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "ho")], "conv_id long, turn long, role string, text string")
+    named = talks.select("*", *[F.lit(0).alias(c) for c in ("span", "size", "place", "before", "system", "next", "a-b")])
+    assert chat_windows(named).collect() == chat_windows(talks).collect()
+    assert chat_windows(talks.limit(0)).collect() == []
+    assert read_back(chat_windows(talks.limit(0))).collect() == []
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = lambda d: dt.datetime(2026, 1, d)
     entries = [
