@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.columns import merchant_code
 from paytally.plans.context import Inputs
-from paytally.plans.exceptions import orphan_lines, side_attribute_conflicts
+from paytally.operators.reconcile import in_window
 from paytally.operators.validate import dated_lines
 
 ERROR = "ERROR"
@@ -21,53 +20,81 @@ class QualityGateError(RuntimeError):
     """Raised when an ERROR check fails; nothing is published."""
 
 
-def _check(name: str, severity: str, df: DataFrame, failures: F.Column, checked: F.Column) -> DataFrame:
-    return df.agg(failures.cast("bigint").alias("failures"), checked.cast("bigint").alias("checked_rows")).select(
-        F.lit(name).alias("check_name"), "failures", "checked_rows", F.lit(severity).alias("severity")
+def _checks(df: DataFrame, **checks: tuple[str, Column, Column]) -> DataFrame:
+    """One row per check, from a single pass over ``df``.
+
+    Each check is its severity, its number of failures and the number of rows it reads.
+    """
+    totals = df.agg(
+        *[
+            F.struct(
+                F.lit(name).alias("check_name"),
+                failures.cast("bigint").alias("failures"),
+                checked.cast("bigint").alias("checked_rows"),
+                F.lit(severity).alias("severity"),
+            ).alias(name)
+            for name, (severity, failures, checked) in checks.items()
+        ]
     )
+    return totals.select(F.inline(F.array(*checks)))
 
 
 def quality_checks(inputs: Inputs) -> list[DataFrame]:
+    """All checks, with one aggregate for each table or join that they read."""
     n = F.count(F.lit(1))
-    raw_lines = dated_lines(inputs.settlement_lines)
-    file_counts = raw_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_lines"))
+    rejected = F.size("reasons") > 0
+
+    def repaired(flag: str) -> tuple[str, Column, Column]:
+        return WARN, F.count_if(~rejected & F.col(flag)), F.count_if(~rejected)
+
+    file_counts = dated_lines(inputs.settlement_lines).groupBy("file_name").agg(n.alias("file_lines"))
     final_runs = inputs.runs_current.filter("is_final").join(file_counts, "file_name", "left")
-    pay = inputs.payments
+    ties = F.col("total_transactions").eqNullSafe(F.coalesce("file_lines", F.lit(0)))
+
+    # Merchant codes are unique in the register, so each payment keeps one row.
     codes = inputs.merchants.select(F.col("merchant_id").alias("m_code"))
-    pay_m = pay.join(codes, merchant_code(pay["merchant_id"]) == F.col("m_code"), "left")
-    dup_keys = pay.groupBy("transaction_id").agg(n.alias("k"))
-    valid_raw = inputs.lines_valid_raw
-    lines = inputs.lines
-    paired = inputs.ledger.filter(F.col("internal_amount").isNotNull() & F.col("processor_amount").isNotNull())
+    payments = inputs.payments.select("transaction_id", "merchant_id")
+    named = F.col("merchant_id").isNotNull()
+    keys = (
+        payments.join(codes, merchant_code(payments["merchant_id"]) == codes["m_code"], "left")
+        .groupBy("transaction_id")
+        .agg(n.alias("rows"), F.count_if(~named).alias("unnamed"), F.count_if(named & F.col("m_code").isNull()).alias("unknown"))
+    )
+
+    # Payments are unique per key, so each distinct line keeps one row.
+    held = inputs.payments.select(
+        F.col("transaction_id").alias("i_tid"),
+        F.to_date("created_at").alias("i_created"),
+        F.col("amount").alias("i_amount"),
+        F.col("currency").alias("i_currency"),
+        merchant_code("merchant_id").alias("i_merchant"),
+    )
+    lines = inputs.lines.join(held, F.col("transaction_id") == F.col("i_tid"), "left")
+    paired = in_window(F.col("reference_date"), F.col("i_created")) & F.col("i_amount").isNotNull() & F.col("amount").isNotNull()
+    agrees = merchant_code("merchant_id").eqNullSafe(F.col("i_merchant")) & F.col("currency").eqNullSafe(F.col("i_currency"))
+    orphan = (F.col("status") == "REVERSED") & F.col("i_tid").isNull()
     return [
-        _check("rejected_internal_rows", ERROR, inputs.txn_typed, F.count_if(F.size("reasons") > 0), n),
-        _check("rejected_file_lines", ERROR, inputs.lines_typed, F.count_if(F.size("reasons") > 0), n),
-        _check("duplicate_keys_after_dedup", ERROR, dup_keys, F.count_if(F.col("k") > 1), F.sum("k")),
-        _check(
-            "declared_total_gap",
-            ERROR,
-            final_runs,
-            F.count_if(~F.col("total_transactions").eqNullSafe(F.coalesce("file_lines", F.lit(0)))),
-            n,
+        _checks(inputs.txn_typed, rejected_internal_rows=(ERROR, F.count_if(rejected), n)),
+        _checks(
+            inputs.lines_typed,
+            rejected_file_lines=(ERROR, F.count_if(rejected), n),
+            amount_repairs=repaired("amount_repaired"),
+            timezone_repairs=repaired("tz_repaired"),
+            merchant_repairs=repaired("merchant_repaired"),
         ),
-        _check("amount_repairs", WARN, valid_raw, F.count_if("amount_repaired"), n),
-        _check("timezone_repairs", WARN, valid_raw, F.count_if("tz_repaired"), n),
-        _check("merchant_repairs", WARN, valid_raw, F.count_if("merchant_repaired"), n),
-        _check("duplicate_lines", WARN, lines, F.sum(F.col("line_count") - 1), F.sum("line_count")),
-        _check("orphan_reversals", WARN, orphan_lines(inputs), n, F.lit(None)).drop("checked_rows").withColumn(
-            "checked_rows", lines.select(F.count(F.lit(1))).scalar()
+        _checks(final_runs, declared_total_gap=(ERROR, F.count_if(~ties), n)),
+        _checks(
+            keys,
+            duplicate_keys_after_dedup=(ERROR, F.count_if(F.col("rows") > 1), F.sum("rows")),
+            unknown_merchants=(WARN, F.sum("unknown"), F.sum("rows")),
+            null_internal_merchants=(WARN, F.sum("unnamed"), F.sum("rows")),
         ),
-        _check(
-            "unknown_merchants",
-            WARN,
-            pay_m,
-            F.count_if(F.col("merchant_id").isNotNull() & F.col("m_code").isNull()),
-            n,
+        _checks(
+            lines,
+            duplicate_lines=(WARN, F.sum(F.col("line_count") - 1), F.sum("line_count")),
+            orphan_reversals=(WARN, F.count_if(orphan), n),
+            attribute_conflicts=(WARN, F.count_if(paired & ~agrees), F.count_if(paired)),
         ),
-        _check("null_internal_merchants", WARN, pay, F.count_if(F.col("merchant_id").isNull()), n),
-        _check("attribute_conflicts", WARN, side_attribute_conflicts(inputs), n, F.lit(None)).drop(
-            "checked_rows"
-        ).withColumn("checked_rows", paired.select(F.count(F.lit(1))).scalar()),
     ]
 
 
@@ -101,17 +128,7 @@ def record_gate(inputs: Inputs, results_path: str) -> DataFrame:
     from the driver; the returned frame holds exactly what was stored.
     """
     gate = quality_gate(inputs).withColumn("checked_at", F.current_timestamp())
-    # The twelve checks read the same typed tables; keep them for the one
-    # collect (spilling to disk when large) instead of deriving them twelve times.
-    shared = [inputs.txn_typed, inputs.lines_typed, inputs.payments, inputs.lines, inputs.ledger_wide]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = gate.collect()
-    finally:
-        for df in shared:
-            df.unpersist()
-    stored = inputs.spark.createDataFrame(rows, gate.schema)
+    stored = inputs.spark.createDataFrame(gate.collect(), gate.schema)
     stored.coalesce(1).write.mode("append").parquet(results_path)
     return stored
 
