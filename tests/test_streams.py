@@ -190,3 +190,27 @@ def test_dedup_replays_keeps_one_near_insert(spark, scratch_dir):
         (tid(1), "U", "2025-03-14T12:00:00+00:00"),
         (tid(2), "I", "2025-03-14T10:00:00+00:00"),
     ]
+
+
+def test_dedup_replays_shares_state_among_payments_and_keeps_it_over_restarts(spark, scratch_dir):
+    # Made-up inserts: 3,000 payments, a third of them replayed five minutes later, after a restart, and one an hour later.
+    def inserts(payments, time, first_id):
+        change = spark.createDataFrame([_change(1, "I", 10) | {"_timestamp": f"2025-03-14T{time}:00+00:00"}], StructType(TXN_LOG.fields))
+        numbered = change.drop("id", "transaction_id").crossJoin(payments.withColumnRenamed("id", "n"))
+        return numbered.withColumn("id", F.col("n") + first_id).withColumn("transaction_id", F.col("n").cast("string")).select(*TXN_LOG.names)
+
+    out, stored = f"{scratch_dir}/rows", []
+    arrivals = [
+        inserts(spark.range(3_000), "10:00", 0),
+        inserts(spark.range(1_000), "10:05", 10_000).unionByName(inserts(spark.range(1), "11:00", 20_000)),
+    ]
+    for rows in arrivals:
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        query = (
+            dedup_replays_stream(file_stream(spark, f"{scratch_dir}/landing", TXN_LOG)).writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", f"{out}_cp").trigger(availableNow=True).start()
+        )
+        run_available(query)
+        stored += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [*range(3_000), 20_000]
+    assert 0 < max(stored) < 3_000
