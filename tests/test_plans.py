@@ -64,3 +64,14 @@ def test_hot_key_and_hot_copies(spark, scratch_dir):
     assert counts == {(tid(1), "MATCHED"): 3000, (tid(2), "MATCHED"): 1}
     (copy,) = inputs.lines.filter(F.col("transaction_id") == tid(2)).collect()
     assert copy["line_count"] == 3000
+
+
+def test_daily_runs_shuffle_no_expanded_payments_for_a_join(spark, inputs):
+    from paytally.operators.reconcile import reconcile_runs
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reconcile_runs(inputs.payments, inputs.lines, inputs.lines.select("reference_date").distinct()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "hashpartitioning(run_date" not in plan
