@@ -74,3 +74,11 @@ def test_merchant_dimension_current_state(spark, scratch_dir):
     assert got["MERCH_0001"]["trade_name"] == "Loja Nova" and got["MERCH_0001"]["id"] == 1
     assert got["MERCH_0001"]["document"] == "12345678000190" and got["MERCH_0001"]["document_valid"]
     assert got["MERCH_0002"]["document"] is None and not got["MERCH_0002"]["document_valid"]
+
+
+def test_columns_that_are_not_read_stay_out_of_the_reduction(spark, data_dir):
+    from paytally.plans.context import Inputs
+
+    amounts = Inputs(spark, f"{data_dir}/sf0.001").payments.select("transaction_id", "amount")
+    plan = amounts._jdf.queryExecution().executedPlan().toString()
+    assert "amount" in plan and "description" not in plan
