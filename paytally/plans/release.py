@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paytally.plans import marts
 from paytally.plans.context import Inputs
 from paytally.plans.quality import QualityGateError, gate_and_publish
-from paytally.sources.sinks import file_system
+from paytally.sources.sinks import file_system, passing_folder
 
 RELEASED, REFUSED, STARTED = "RELEASED", "REFUSED", "STARTED"
 Table = Callable[[Inputs, dict[str, DataFrame]], DataFrame]
@@ -76,7 +76,10 @@ def publish_release(inputs: Inputs, root: str, label: str, tables: dict[str, Tab
     store, released = ReleaseStore(inputs.spark, root), []
     store.log(label, STARTED)
     try:
-        gate_and_publish(inputs, f"{root}/checks/{label}", lambda: released.append(store.write(label, inputs, tables or LEDGER_TABLES)))
+        # The checks and every table read the same payments and lines, so these are made once.
+        with passing_folder(inputs.spark, store.root) as folder:
+            night = inputs.stored_in(folder)
+            gate_and_publish(night, f"{root}/checks/{label}", lambda: released.append(store.write(label, night, tables or LEDGER_TABLES)))
     except QualityGateError:
         store.log(label, REFUSED)
         return REFUSED

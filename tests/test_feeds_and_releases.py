@@ -1,5 +1,6 @@
 """Several processors in one ledger, and tables that are released together; all rows are made up."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -103,3 +104,21 @@ def test_readers_see_whole_releases_only(spark, scratch_dir):
     assert logged == [("monday", "STARTED"), ("monday", "RELEASED")] + [("tuesday", o) for o in ("STARTED", "STARTED", "REFUSED", "STARTED", "RELEASED")]
     verdicts = spark.read.parquet(f"{root}/checks/tuesday")
     assert verdicts.filter("verdict = 'FAIL'").select("check_name").distinct().collect()[0].check_name == "declared_total_gap"
+
+
+def test_a_release_derives_payments_and_lines_once(spark, scratch_dir):
+    base = write_tables(
+        spark, scratch_dir,
+        txn_log_v1=[txn(0, f"{DAY}T10:00:00+00:00", 5.0)], settlement_lines=[line(0, DAY, "5.00")], recon_runs=[run(1, DAY, 1)],
+    )
+    plans = []
+
+    def ledger(inputs, done):
+        plans.append(inputs.ledger._jdf.queryExecution().executedPlan().toString())
+        return inputs.ledger
+
+    root = f"{scratch_dir}/releases"
+    assert jobs.release_ledger(Inputs(spark, base), root, "monday", {"ledger": ledger}) == "RELEASED"
+    assert "txn_log" not in plans[0] and "Window" not in plans[0]
+    assert ReleaseStore(spark, root).read("ledger").collect()[0].category == "MATCHED"
+    assert sorted(os.listdir(root)) == ["checks", "releases", "runs", "visible"]
